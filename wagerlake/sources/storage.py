@@ -103,3 +103,13 @@ def swap_in(df: DataFrame, name: str, path: str) -> None:
     df.select(*table_columns(spark, name)).write.format("parquet").save(path)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     spark.catalog.refreshTable(name)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` to ``path`` and reads it back: a lineage cut in shared storage.
+
+    Used before a job overwrites a table it reads, and between the steps of
+    a sequential job so that each step starts from stored rows.
+    """
+    df.write.format("parquet").save(path)
+    return df.sparkSession.read.parquet(path)
