@@ -175,6 +175,7 @@ def previous_settlement(previous: DataFrame, counts: DataFrame, terms: DataFrame
     carries, so no balance is lost when an affiliate has several.
     """
     return (previous.where(F.col("commission_status") == int(CommissionStatus.THRESHOLD))
+            .select(*PAYOUT_KEY, "rollover_next_month")
             .join(counts, "affiliate_id", "left")
             .join(terms.select("affiliate_id", "min_active_player"), "affiliate_id", "left")
             .where(F.coalesce("total_members", F.lit(0)) >= F.col("min_active_player"))
