@@ -113,3 +113,20 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.format("parquet").save(path)
     return df.sparkSession.read.parquet(path)
+
+
+def replace_scope(df: DataFrame, name: str, partition_cols: list[str], in_scope) -> None:
+    """Makes the partitions for which ``in_scope(spec)`` holds equal to the rows of ``df``.
+
+    ``df`` must not read ``name`` (stage it first). Partitions of the scope
+    that ``df`` leaves empty are dropped; the others are overwritten with a
+    dynamic partition overwrite, and partitions outside the scope are not
+    touched.
+    """
+    spark = df.sparkSession
+    present = {tuple(str(r[c]) for c in partition_cols)
+               for r in df.select(*partition_cols).distinct().collect()}
+    drop_partitions(spark, name, keep=lambda spec: not in_scope(spec)
+                    or tuple(spec[c] for c in partition_cols) in present)
+    (df.select(*table_columns(spark, name)).write
+     .option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True))
