@@ -20,6 +20,9 @@ def duck(folder: str):
     return con
 
 
+_Q = Decimal("0.000001")
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
@@ -28,11 +31,11 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("num", round(v, 6))
+        return ("num", Decimal(repr(round(v, 6))).quantize(_Q))
     if isinstance(v, Decimal):
-        return ("num", round(float(v), 6))
+        return ("num", v.quantize(_Q))
     if isinstance(v, int) and not isinstance(v, bool):
-        return ("num", float(v))
+        return ("num", Decimal(v).quantize(_Q))
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
