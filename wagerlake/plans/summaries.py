@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerlake.operators.dedupe import wager_set
+from wagerlake.operators.dedupe import wager_set, wager_set_in_window
 from wagerlake.operators.summaries import month_to_date, player_daily_summary, player_monthly_summary
 from wagerlake.session import fresh_dir, fresh_name
 from wagerlake.sources import storage
@@ -21,12 +21,13 @@ def daily_summary_table(spark: SparkSession, summary: DataFrame, name: str | Non
     return name
 
 
-def rerun_summary_day(wagers: DataFrame, name: str, day: dt.date) -> None:
-    """Recomputes one UTC day and replaces exactly that day's partition.
-
-    The day is cleared even when it has no wagers any more.
+def rerun_summary_day(raw_wagers: DataFrame, name: str, day: dt.date, with_count: bool = True) -> None:
+    """Recomputes one UTC day from the raw wager rows and replaces exactly that
+    day's partition; only the day's rows (and other versions of its bets) are
+    read. The day is cleared even when it has no wagers any more.
     """
-    rows = player_daily_summary(wagers.where(F.to_date("bet_time") == F.lit(day)))
+    bets = wager_set_in_window(raw_wagers, day, day + dt.timedelta(days=1), "utc")
+    rows = player_daily_summary(bets, with_count=with_count)
     storage.replace_partitions(rows.drop("summary_date"), name, {"summary_date": day})
 
 
@@ -61,6 +62,5 @@ def run_summary_incremental_merge(spark: SparkSession, root: str, rerun_every: i
     name = daily_summary_table(spark, player_daily_summary(wagers, with_count=False))
     days = sorted(dt.date.fromisoformat(p["summary_date"]) for p in storage.partitions(spark, name))
     for day in days[rerun_every - 1::rerun_every]:
-        rows = player_daily_summary(wagers.where(F.to_date("bet_time") == F.lit(day)), with_count=False)
-        storage.replace_partitions(rows.drop("summary_date"), name, {"summary_date": day})
+        rerun_summary_day(t.pgsoft_wager, name, day, with_count=False)
     return month_to_date(spark.table(name))

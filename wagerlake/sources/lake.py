@@ -26,7 +26,8 @@ def with_grain(df: DataFrame, grain: str, ts: str = "bet_time") -> DataFrame:
 def lake_append(df: DataFrame, path: str, grain: str = "quarter", ts: str = "bet_time") -> None:
     """Appends rows to the lake partitioned by year and quarter (or year, month and day)
     of ``ts`` in UTC. Appending is not idempotent: a second append doubles rows."""
-    with_grain(df, grain, ts).write.mode("append").partitionBy(*GRAINS[grain]).parquet(path)
+    (with_grain(df, grain, ts).hint("rebalance", *GRAINS[grain])
+     .write.mode("append").partitionBy(*GRAINS[grain]).parquet(path))
 
 
 def lake_scan(spark: SparkSession, path: str, lo: dt.datetime, hi: dt.datetime, ts: str = "bet_time") -> DataFrame:
@@ -54,11 +55,11 @@ def write_layouts(spark: SparkSession, wagers: DataFrame, root: str, id_width: i
 
     by_id = f"{root}/by_id"
     (wagers.withColumn("bet_id_range", bet_id_range("bet_id", id_width))
-     .repartition("bet_id_range").sortWithinPartitions("bet_id")
+     .hint("rebalance", "bet_id_range").sortWithinPartitions("bet_id")
      .write.partitionBy("bet_id_range").parquet(by_id))
     by_month = f"{root}/by_month"
     (wagers.withColumn("year_month", year_month(F.col("bet_time")))
-     .repartition("year_month").sortWithinPartitions("bet_time", "bet_id")
+     .hint("rebalance", "year_month").sortWithinPartitions("bet_time", "bet_id")
      .write.partitionBy("year_month").parquet(by_month))
     table = fresh_name(name_prefix or "wager_by_player")
     (wagers.where(F.col(player).isNotNull())

@@ -29,9 +29,15 @@ def _view(df: DataFrame) -> str:
     return name
 
 
+def rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Groups rows by their table partition before a write, so each partition gets
+    few files; AQE still splits a partition that is much larger than the rest."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def create_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None) -> None:
     """Writes ``df`` as a new external Parquet table ``name`` at ``path``."""
-    w = df.write.format("parquet").option("path", path)
+    w = rebalanced(df, partition_by).write.format("parquet").option("path", path)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(name)
@@ -66,7 +72,7 @@ def replace_partitions(df: DataFrame, name: str, static: dict, dynamic: list[str
     dynamic = dynamic or []
     cols = [c for c in table_columns(spark, name) if c not in static and c not in dynamic]
     spec = ", ".join([f"{k} = {_lit(v)}" for k, v in static.items()] + dynamic)
-    view = _view(df.select(*cols, *dynamic))
+    view = _view(rebalanced(df.select(*cols, *dynamic), dynamic))
     try:
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
                   f"SELECT {', '.join(f'`{c}`' for c in cols + dynamic)} FROM {view}")
@@ -128,5 +134,5 @@ def replace_scope(df: DataFrame, name: str, partition_cols: list[str], in_scope)
                for r in df.select(*partition_cols).distinct().collect()}
     drop_partitions(spark, name, keep=lambda spec: not in_scope(spec)
                     or tuple(spec[c] for c in partition_cols) in present)
-    (df.select(*table_columns(spark, name)).write
+    (rebalanced(df.select(*table_columns(spark, name)), partition_cols).write
      .option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True))
