@@ -94,17 +94,24 @@ def run_eligible_stake_totals(spark: SparkSession, root: str) -> DataFrame:
     return eligible_totals(Tables(spark, root))
 
 
+def ledger_table(spark: SparkSession, name: str, ledger: Ledger) -> DataFrame:
+    """A ledger's rows in its column order."""
+    df = spark.table(name)
+    rest = [c for c in df.columns if c not in (*ledger.keys, "status")]
+    return df.select(*R.REWARD_KEY, ledger.day_col, *rest, "status")
+
+
 def run_daily_rebate(spark: SparkSession, root: str) -> DataFrame:
     """Rebate ledger after one run: unclaimed rebate per member, product and reward day."""
-    return spark.table(run_ledger(spark, Tables(spark, root), REBATE))
+    return ledger_table(spark, run_ledger(spark, Tables(spark, root), REBATE), REBATE)
 
 
 def run_daily_reward_points(spark: SparkSession, root: str) -> DataFrame:
-    return spark.table(run_ledger(spark, Tables(spark, root), REWARD))
+    return ledger_table(spark, run_ledger(spark, Tables(spark, root), REWARD), REWARD)
 
 
 def run_daily_vip_turnover(spark: SparkSession, root: str) -> DataFrame:
-    return spark.table(run_ledger(spark, Tables(spark, root), VIP))
+    return ledger_table(spark, run_ledger(spark, Tables(spark, root), VIP), VIP)
 
 
 # Stake bands of the prototype rebate: level -> lowest daily stake, for every currency.
