@@ -1,0 +1,128 @@
+"""A streaming source that reads a Parquet table in key order, a bounded batch at a time.
+
+It stands in for the operational tables the jobs poll: the offset is the
+last key delivered (for example the highest ``row_version``), Spark keeps
+it in the query checkpoint, and each micro-batch returns at most
+``max_rows`` rows after it. A batch never splits a run of equal keys, so
+the cursor can be the last key itself. Row-group statistics let each poll
+skip the files and row groups that hold only older keys.
+
+Options: ``path`` (Parquet file or folder), ``order`` (comma-separated
+key columns, compared in order), ``max_rows`` (default 5000).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark.sql.types import StructType
+
+NAME = "wagerlake_cursor"
+
+
+class CursorSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return NAME
+
+    def simpleStreamReader(self, schema: StructType) -> "CursorReader":
+        return CursorReader(self.options, schema)
+
+
+class CursorReader(SimpleDataSourceStreamReader):
+    def __init__(self, options, schema: StructType):
+        self.path = options["path"]
+        self.order = [c.strip() for c in options["order"].split(",")]
+        self.max_rows = int(options.get("max_rows", 5000))
+        self.columns = [f.name for f in schema.fields]
+
+    def initialOffset(self) -> dict:
+        return {"after": None}
+
+    def _keys(self, table):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        out = []
+        for c in self.order:
+            col = table.column(c)
+            if pa.types.is_timestamp(col.type) or pa.types.is_date(col.type):
+                col = pc.cast(col, pa.int64())
+            out.append(col)
+        return out
+
+    def _after(self, schema, key):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        import pyarrow.dataset as ds
+
+        if key is None:
+            return None
+        cond = None
+        for i in reversed(range(len(self.order))):
+            field = schema.field(self.order[i])
+            value = pa.scalar(key[i], pa.int64())
+            if pa.types.is_timestamp(field.type) or pa.types.is_date(field.type):
+                value = pc.cast(value, field.type)
+            else:
+                value = pa.scalar(key[i], field.type)
+            here = ds.field(self.order[i]) > value
+            cond = here if cond is None else (here | ((ds.field(self.order[i]) == value) & cond))
+        return cond
+
+    def _scan(self, start_key, end_key=None):
+        import pyarrow.dataset as ds
+
+        data = ds.dataset(self.path, format="parquet")
+        cond = self._after(data.schema, start_key)
+        table = data.to_table(columns=self.columns, filter=cond) if cond is not None \
+            else data.to_table(columns=self.columns)
+        if table.num_rows == 0:
+            return table
+        table = table.sort_by([(c, "ascending") for c in self.order])
+        if end_key is not None:
+            keys = list(zip(*[k.to_pylist() for k in self._keys(table)]))
+            n = sum(1 for k in keys if list(k) <= list(end_key))
+            table = table.slice(0, n)
+        return table
+
+    def _rows(self, table):
+        names = self.columns
+        return iter([tuple(rec[n] for n in names) for rec in table.to_pylist()])
+
+    def read(self, start: dict):
+        table = self._scan(start["after"])
+        if table.num_rows == 0:
+            return iter([]), start
+        keys = list(zip(*[k.to_pylist() for k in self._keys(table)]))
+        n = min(self.max_rows, len(keys))
+        if n < len(keys) and keys[n - 1] == keys[n]:
+            # Do not split a run of equal keys; take the run whole if it is all there is.
+            cut = n - 1
+            while cut > 0 and keys[cut - 1] == keys[n - 1]:
+                cut -= 1
+            if cut == 0:
+                cut = n
+                while cut < len(keys) and keys[cut] == keys[n - 1]:
+                    cut += 1
+            n = cut
+        end = {"after": list(keys[n - 1])}
+        return self._rows(table.slice(0, n)), end
+
+    def readBetweenOffsets(self, start: dict, end: dict):
+        return self._rows(self._scan(start["after"], end["after"]))
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(CursorSource)
+
+
+def cursor_stream(spark: SparkSession, path: str, order: list[str], max_rows: int = 5000):
+    """A streaming DataFrame of the table at ``path`` in ``order``, ``max_rows`` per batch."""
+    register(spark)
+    schema = spark.read.parquet(path).schema
+    return (spark.readStream.format(NAME).schema(schema).option("path", path)
+            .option("order", ",".join(order)).option("max_rows", str(max_rows)).load())
