@@ -1,11 +1,19 @@
-"""A streaming source that reads a Parquet table in key order, a bounded batch at a time.
-
-It stands in for the operational tables the jobs poll: the offset is the
-last key delivered (for example the highest ``row_version``), Spark keeps
-it in the query checkpoint, and each micro-batch returns at most
-``max_rows`` rows after it. A batch never splits a run of equal keys, so
-the cursor can be the last key itself. Row-group statistics let each poll
-skip the files and row groups that hold only older keys.
+"""A streaming source that walks a Parquet table in key order, a bounded batch at a time.
+
+It stands in for the operational tables the jobs poll with a cursor
+(``WHERE key > cursor ORDER BY key LIMIT n``). The offset is the last key
+delivered, Spark keeps it in the query checkpoint, and each micro-batch
+covers at most ``max_rows`` rows after it. A batch never splits a run of
+equal keys, so the cursor can be the last key itself.
+
+The stream does not carry the rows. Each micro-batch holds one row per
+source, the key range ``(lo, hi]`` it covers; ``cursor_rows`` turns the
+ranges into a filtered Parquet read that Spark runs on the executors, with
+the range pushed down to the scan. Planning reads only the key columns:
+each file's keys are read once, a file whose integer first key tops out
+below the cursor is skipped by its footer statistics, and the keys of
+files wholly behind the committed cursor are dropped from memory, so the
+planner holds the keys of the unread tail only.
 
 Options: ``path`` (Parquet file or folder), ``order`` (comma-separated
 key columns, compared in order), ``max_rows`` (default 5000).
@@ -13,11 +21,16 @@ key columns, compared in order), ``max_rows`` (default 5000).
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 from pyspark.sql.types import StructType
 
 NAME = "wagerlake_cursor"
+RANGE_SCHEMA = "lo string, hi string, row_count bigint"
 
 
 class CursorSource(DataSource):
@@ -25,104 +38,165 @@ class CursorSource(DataSource):
     def name(cls) -> str:
         return NAME
 
+    def schema(self) -> str:
+        return RANGE_SCHEMA
+
     def simpleStreamReader(self, schema: StructType) -> "CursorReader":
-        return CursorReader(self.options, schema)
+        return CursorReader(self.options)
+
+
+def _as_int64(col):
+    """Keys as int64: timestamps and dates in microseconds or days, integers as they are."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    if pa.types.is_timestamp(col.type):
+        col = pc.cast(col, pa.timestamp("us", tz=col.type.tz))
+    return pc.cast(col, pa.int64()).to_numpy(zero_copy_only=False)
 
 
 class CursorReader(SimpleDataSourceStreamReader):
-    def __init__(self, options, schema: StructType):
+    def __init__(self, options):
         self.path = options["path"]
         self.order = [c.strip() for c in options["order"].split(",")]
         self.max_rows = int(options.get("max_rows", 5000))
-        self.columns = [f.name for f in schema.fields]
+        self._keys = {}  # file -> array of key columns (int64), rows in file order
 
     def initialOffset(self) -> dict:
         return {"after": None}
 
-    def _keys(self, table):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        out = []
-        for c in self.order:
-            col = table.column(c)
-            if pa.types.is_timestamp(col.type) or pa.types.is_date(col.type):
-                col = pc.cast(col, pa.int64())
-            out.append(col)
-        return out
-
-    def _after(self, schema, key):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        if key is None:
-            return None
-        cond = None
-        for i in reversed(range(len(self.order))):
-            field = schema.field(self.order[i])
-            value = pa.scalar(key[i], pa.int64())
-            if pa.types.is_timestamp(field.type) or pa.types.is_date(field.type):
-                value = pc.cast(value, field.type)
-            else:
-                value = pa.scalar(key[i], field.type)
-            here = ds.field(self.order[i]) > value
-            cond = here if cond is None else (here | ((ds.field(self.order[i]) == value) & cond))
-        return cond
-
-    def _scan(self, start_key, end_key=None):
+    def _files(self):
         import pyarrow.dataset as ds
 
-        data = ds.dataset(self.path, format="parquet")
-        cond = self._after(data.schema, start_key)
-        table = data.to_table(columns=self.columns, filter=cond) if cond is not None \
-            else data.to_table(columns=self.columns)
-        if table.num_rows == 0:
-            return table
-        table = table.sort_by([(c, "ascending") for c in self.order])
-        if end_key is not None:
-            keys = list(zip(*[k.to_pylist() for k in self._keys(table)]))
-            n = sum(1 for k in keys if list(k) <= list(end_key))
-            table = table.slice(0, n)
-        return table
-
-    def _rows(self, table):
-        names = self.columns
-        return iter([tuple(rec[n] for n in names) for rec in table.to_pylist()])
+        return ds.dataset(self.path, format="parquet").files
+
+    def _file_max(self, file):
+        """The file's largest first key from its footer, or None when unknown."""
+        import pyarrow.parquet as pq
+
+        md = pq.ParquetFile(file).metadata
+        names = [md.schema.column(i).name for i in range(md.num_columns)]
+        col = names.index(self.order[0])
+        best = None
+        for g in range(md.num_row_groups):
+            st = md.row_group(g).column(col).statistics
+            if st is None or not st.has_min_max:
+                return None
+            best = st.max if best is None else max(best, st.max)
+        return best
+
+    def _load(self, after):
+        import pyarrow.parquet as pq
+
+        for file in self._files():
+            if file in self._keys:
+                continue
+            top = self._file_max(file)
+            if after is not None and isinstance(top, int) and top < after[0]:
+                self._keys[file] = np.empty((len(self.order), 0), dtype=np.int64)
+                continue
+            table = pq.read_table(file, columns=self.order)
+            self._keys[file] = np.stack([_as_int64(table.column(c)) for c in self.order]) if table.num_rows \
+                else np.empty((len(self.order), 0), dtype=np.int64)
+        parts = [k for k in self._keys.values() if k.shape[1]]
+        if not parts:
+            return np.empty((len(self.order), 0), dtype=np.int64)
+        keys = np.concatenate(parts, axis=1)
+        if after is not None:
+            keys = keys[:, _greater(keys, after)]
+        return keys[:, np.lexsort(keys[::-1])]
 
     def read(self, start: dict):
-        table = self._scan(start["after"])
-        if table.num_rows == 0:
+        keys = self._load(start["after"])
+        total = keys.shape[1]
+        if total == 0:
             return iter([]), start
-        keys = list(zip(*[k.to_pylist() for k in self._keys(table)]))
-        n = min(self.max_rows, len(keys))
-        if n < len(keys) and keys[n - 1] == keys[n]:
+        n = min(self.max_rows, total)
+        last = keys[:, n - 1]
+        if n < total and (keys[:, n] == last).all():
             # Do not split a run of equal keys; take the run whole if it is all there is.
-            cut = n - 1
-            while cut > 0 and keys[cut - 1] == keys[n - 1]:
-                cut -= 1
+            same = (keys[:, :n] == last[:, None]).all(axis=0)
+            cut = int(np.argmax(same)) if same.any() else n
             if cut == 0:
-                cut = n
-                while cut < len(keys) and keys[cut] == keys[n - 1]:
-                    cut += 1
+                after_run = ~(keys == last[:, None]).all(axis=0)
+                cut = int(np.argmax(after_run)) if after_run.any() else total
             n = cut
-        end = {"after": list(keys[n - 1])}
-        return self._rows(table.slice(0, n)), end
+        end = [int(v) for v in keys[:, n - 1]]
+        return iter([(json.dumps(start["after"]), json.dumps(end), n)]), {"after": end}
 
     def readBetweenOffsets(self, start: dict, end: dict):
-        return self._rows(self._scan(start["after"], end["after"]))
+        keys = self._load(start["after"])
+        upto = ~_greater(keys, end["after"]) if keys.shape[1] else []
+        return iter([(json.dumps(start["after"]), json.dumps(end["after"]), int(sum(upto)))])
 
     def commit(self, end: dict) -> None:
-        pass
+        """Forgets the keys of files that hold nothing after the committed cursor."""
+        after = end["after"]
+        if after is None:
+            return
+        for file, keys in list(self._keys.items()):
+            if keys.shape[1] == 0 or not _greater(keys, after).any():
+                self._keys[file] = keys[:, :0]
+
+
+def _greater(keys, after):
+    """Mask of key columns lexicographically greater than ``after``."""
+    out = np.zeros(keys.shape[1], dtype=bool)
+    equal = np.ones(keys.shape[1], dtype=bool)
+    for i, v in enumerate(after):
+        out |= equal & (keys[i] > v)
+        equal &= keys[i] == v
+    return out
 
 
 def register(spark: SparkSession) -> None:
     spark.dataSource.register(CursorSource)
 
 
-def cursor_stream(spark: SparkSession, path: str, order: list[str], max_rows: int = 5000):
-    """A streaming DataFrame of the table at ``path`` in ``order``, ``max_rows`` per batch."""
+def cursor_stream(spark: SparkSession, path: str, order: list[str], max_rows: int = 5000) -> DataFrame:
+    """A stream of key ranges over the table at ``path`` in ``order``, ``max_rows`` rows per batch."""
     register(spark)
-    schema = spark.read.parquet(path).schema
-    return (spark.readStream.format(NAME).schema(schema).option("path", path)
-            .option("order", ",".join(order)).option("max_rows", str(max_rows)).load())
+    return (spark.readStream.format(NAME).option("path", path).option("order", ",".join(order))
+            .option("max_rows", str(max_rows)).load())
+
+
+def _key_literal(value: int, kind: str) -> Column:
+    if kind == "timestamp":
+        return F.timestamp_micros(F.lit(value))
+    if kind == "date":
+        return F.date_from_unix_date(F.lit(value))
+    return F.lit(value)
+
+
+def _after(order: list[str], kinds: list[str], key, strict: bool) -> Column:
+    """Rows whose key is greater than ``key`` (or at most it, when not ``strict``)."""
+    cond = None
+    for i in reversed(range(len(order))):
+        c, v = F.col(order[i]), _key_literal(key[i], kinds[i])
+        last = i == len(order) - 1
+        here = (c > v) if strict else (c < v)
+        if last and not strict:
+            here = c <= v
+        cond = here if cond is None else (here | ((c == v) & cond))
+    return cond
+
+
+def cursor_rows(ranges: DataFrame, path: str, order: list[str]) -> DataFrame:
+    """The rows of ``path`` inside the key ranges of a micro-batch, read by Spark.
+
+    ``ranges`` is one micro-batch of ``cursor_stream`` (a row per source);
+    its few rows are read on the driver to build the scan's filter.
+    """
+    spark = ranges.sparkSession
+    table = spark.read.parquet(path)
+    kinds = [table.schema[c].dataType.typeName() for c in order]
+    cond = None
+    for r in ranges.collect():
+        lo, hi = json.loads(r["lo"]), json.loads(r["hi"])
+        part = _after(order, kinds, hi, strict=False)
+        if lo is not None:
+            part = part & _after(order, kinds, lo, strict=True)
+        cond = part if cond is None else (cond | part)
+    if cond is None:
+        return table.limit(0)
+    return table.where(cond)
