@@ -84,8 +84,9 @@ def first_ratios(ratios: DataFrame) -> DataFrame:
 
 def rebate_ratio_lookup(totals: DataFrame, ratios: DataFrame) -> DataFrame:
     """Rebate ratio of product, level and currency; 0 when none. The ratio table is a
-    settings table of fixed size, so it is broadcast."""
-    r = F.broadcast(first_ratios(ratios))
+    small settings table: Spark broadcasts it while its measured size is under the
+    broadcast threshold and shuffles it beyond."""
+    r = first_ratios(ratios)
     return (totals.join(r, ["product", "currency", "level"], "left")
             .withColumn("rebate_ratio", F.coalesce("rebate_ratio", F.lit(0)).cast(RATE)))
 
@@ -116,8 +117,8 @@ def stake_level_band(totals: DataFrame, levels: DataFrame, keys: Sequence[str],
     the highest level whose threshold is at most the stake, else 0. The equi-join on
     currency fans each total out to at most its currency's levels, a fixed number."""
     hit = (totals.select(*keys, stake)
-           .join(F.broadcast(levels.select("currency", "level",
-                                           F.col("total_eligible_stake_amount").alias("_th"))), "currency")
+           .join(levels.select("currency", "level", F.col("total_eligible_stake_amount").alias("_th")),
+                 "currency")
            .where(F.col(stake) >= F.col("_th"))
            .groupBy(*keys).agg(F.max("level").alias("_lvl")))
     return (totals.join(hit, list(keys), "left")

@@ -211,6 +211,6 @@ def feed_error_rows(payloads: DataFrame, accounts: DataFrame) -> DataFrame:
     failed = payloads.select("payload_id", "source", "bank_account_id", "http_status",
                              reason.alias("reason"), message.cast("string").alias("message")) \
         .where(F.col("reason").isNotNull())
-    providers = F.broadcast(accounts.select(F.col("id").alias("bank_account_id"), "provider"))
+    providers = accounts.select(F.col("id").alias("bank_account_id"), "provider")
     return failed.join(providers, "bank_account_id", "left").select(
         "payload_id", "source", "bank_account_id", "provider", "http_status", "reason", "message")
