@@ -150,6 +150,13 @@ def _greater(keys, after):
 
 
 def register(spark: SparkSession) -> None:
+    """Registers the source. Its classes are shipped by value, so the Python
+    workers that plan the batches need not have this package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(CursorSource)
 
 
