@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wagerlake.config import CommissionSettings, CommissionStatus
 from wagerlake.functions.calendar import payout_calendar
 from wagerlake.operators import commission as C
+from wagerlake.operators import fees as FEES
 from wagerlake.operators.maintenance import open_rows_replace, retention_purge
 from wagerlake.operators.products import rows_for
 from wagerlake.session import fresh_dir, fresh_name
@@ -64,6 +65,49 @@ def period_totals(daily: DataFrame, terms: DataFrame, period: tuple,
     return C.affiliate_totals(C.member_commission_summary(wagers, fees), cfg)
 
 
+class PaymentCosts:
+    """Optional payment inputs of a commission run.
+
+    Deposits, withdrawals and payment adjustments become the members' fee
+    rows of each period (by ``created_at``); unclaimed affiliate adjustments
+    of any date go into the ledger of the period that is due. Any input may
+    be left out.
+    """
+
+    def __init__(self, members: DataFrame, methods: DataFrame | None = None,
+                 method_currencies: DataFrame | None = None, deposits: DataFrame | None = None,
+                 withdrawals: DataFrame | None = None, adjustments: DataFrame | None = None,
+                 reasons: DataFrame | None = None, affiliate_adjustments: DataFrame | None = None):
+        self.members = members
+        self.methods, self.method_currencies = methods, method_currencies
+        self.deposits, self.withdrawals = deposits, withdrawals
+        self.adjustments, self.reasons = adjustments, reasons
+        self.affiliate_adjustments = affiliate_adjustments
+
+    def fees(self, lo: dt.date, hi: dt.date) -> DataFrame | None:
+        parts = []
+        if self.methods is not None and self.method_currencies is not None:
+            if self.deposits is not None:
+                parts.append(FEES.deposit_fees(self.deposits, self.methods, self.method_currencies,
+                                               self.members, lo, hi))
+            if self.withdrawals is not None:
+                parts.append(FEES.withdrawal_fees(self.withdrawals, self.methods, self.method_currencies,
+                                                  self.members, lo, hi))
+        if self.adjustments is not None and self.reasons is not None:
+            parts.append(FEES.chargeable_adjustments(self.adjustments, self.reasons, self.members, lo, hi))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def ledger_adjustments(self, cfg: CommissionSettings) -> DataFrame | None:
+        if self.affiliate_adjustments is None:
+            return None
+        return C.affiliate_adjustments(self.affiliate_adjustments, cfg)
+
+
 # --- queries ---------------------------------------------------------------------------
 
 def run_member_daily_wagers(spark: SparkSession, root: str) -> DataFrame:
@@ -140,8 +184,10 @@ def write_period(spark: SparkSession, rows: DataFrame, name: str, period_start:
 
 def run_periods(spark: SparkSession, t: Tables, periods, frequency: str = MONTHLY,
                 cfg: CommissionSettings = CommissionSettings(), name: str | None = None,
-                daily: DataFrame | None = None) -> str:
-    """Computes and writes the commission rows of ``periods`` in order; returns the table."""
+                daily: DataFrame | None = None, costs: PaymentCosts | None = None) -> str:
+    """Computes and writes the commission rows of ``periods`` in order; returns the table.
+    With ``costs``, each period carries its members' fees, and the last (due) period
+    the open affiliate adjustments."""
     terms = C.affiliate_terms(t.affiliate_account, frequency, cfg)
     counts = C.affiliate_member_counts(t.members)
     if daily is None:
@@ -149,9 +195,14 @@ def run_periods(spark: SparkSession, t: Tables, periods, frequency: str = MONTHL
     name = name or fresh_name("cm_commission")
     previous = None
     for lo, hi in periods:
-        totals = period_totals(daily, terms, (lo, hi), cfg)
+        fees = costs.fees(lo, hi) if costs is not None else None
+        totals = period_totals(daily, terms, (lo, hi), cfg, fees=fees)
         carried = C.previous_settlement(previous, counts, terms) if previous is not None else None
-        ledger = C.affiliate_ledger_union(totals, None, carried)
+        due = (lo, hi) == tuple(periods[-1])
+        adjustments = costs.ledger_adjustments(cfg) if costs is not None and due else None
+        if adjustments is not None:
+            adjustments = C.payout_cohort_filter(adjustments, terms)
+        ledger = C.affiliate_ledger_union(totals, adjustments, carried)
         rows = C.period_commission(ledger, terms, counts, (lo, hi), frequency, cfg)
         rows = rows.withColumn("created_at", F.current_timestamp()).withColumn("updated_at", F.current_timestamp())
         if previous is None:
@@ -171,9 +222,10 @@ def run_commission_rollover(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_affiliate_commission(spark: SparkSession, root: str, run_date: dt.date = dt.date(2024, 3, 1),
-                             frequency: str = MONTHLY) -> DataFrame:
+                             frequency: str = MONTHLY, costs: PaymentCosts | None = None) -> DataFrame:
     """The commission run of ``run_date``: the previous and the due period are computed in
-    order, and the due period's wager and summary detail tables are written beside it."""
+    order, and the due period's wager, fee (with ``costs``) and summary detail tables are
+    written beside it."""
     t = Tables(spark, root)
     cal = payout_calendar(spark.createDataFrame([(run_date,)], "run_date date")) \
         .where(F.col("frequency") == frequency).collect()
@@ -182,14 +234,20 @@ def run_affiliate_commission(spark: SparkSession, root: str, run_date: dt.date =
     p = cal[0]
     daily = spark.table(daily_partials_table(spark, t))
     name = run_periods(spark, t, [(p.previous_start, p.previous_end), (p.period_start, p.period_end)],
-                       frequency, daily=daily)
+                       frequency, daily=daily, costs=costs)
     terms = C.affiliate_terms(t.affiliate_account, frequency)
     period = (p.period_start, p.period_end)
     stamp = {"usd_rate": None, "commission_status": F.lit(1), "from_transaction_date": F.lit(p.period_start),
              "to_transaction_date": F.lit(p.period_end)}
     wager_detail = C.payout_cohort_filter(C.period_wagers(daily, *period), terms)
-    summary_detail = C.member_commission_summary(wager_detail)
-    for detail, label in ((wager_detail, "cm_member_wager_product"), (summary_detail, "cm_commission_summary")):
+    fee_detail = costs.fees(*period) if costs is not None else None
+    if fee_detail is not None:
+        fee_detail = C.payout_cohort_filter(fee_detail, terms)
+    summary_detail = C.member_commission_summary(wager_detail, fee_detail)
+    details = [(wager_detail, "cm_member_wager_product"), (summary_detail, "cm_commission_summary")]
+    if fee_detail is not None:
+        details.append((fee_detail, "cm_commission_fee"))
+    for detail, label in details:
         d = detail.withColumns({k: v for k, v in stamp.items() if v is not None}) \
             .withColumn("usd_rate", C.usd_rate(F.col("currency")))
         storage.create_table(d, fresh_name(label), fresh_dir(spark, label))
