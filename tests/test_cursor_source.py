@@ -1,0 +1,66 @@
+"""The key-ordered streaming source: batches in key order, at most max_rows unless one run of
+equal keys is longer, every row in exactly one batch, and Spark reads each range back."""
+
+import datetime as dt
+import json
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from wagerlake.streaming.cursor_source import CursorReader, cursor_rows
+
+
+def _batches(reader):
+    start, out = {"after": None}, []
+    while True:
+        rows, end = reader.read(start)
+        rows = list(rows)
+        if not rows:
+            assert end == start
+            return out
+        lo, hi, n = rows[0]
+        assert json.loads(lo) == start["after"]
+        out.append((json.loads(hi), n))
+        reader.commit(end)
+        start = end
+
+
+def test_batches_follow_the_key_without_splitting_runs(tmp_path):
+    path = str(tmp_path / "t")
+    os.makedirs(path)
+    pq.write_table(pa.table({"k": [5, 2, 1, 2, 6, 3, 2, 5, 4], "v": list("abcdefghi")}), f"{path}/a.parquet")
+    reader = CursorReader({"path": path, "order": "k", "max_rows": "2"})
+    assert _batches(reader) == [([1], 1), ([2], 3), ([4], 2), ([5], 2), ([6], 1)]
+    # A later file is picked up; its keys before the cursor are not delivered again.
+    pq.write_table(pa.table({"k": [7, 6, 8], "v": list("xyz")}), f"{path}/b.parquet")
+    rows, end = reader.read({"after": [6]})
+    assert [json.loads(r[1]) for r in rows] == [[8]] and end == {"after": [8]}
+    again = CursorReader({"path": path, "order": "k", "max_rows": "2"})
+    (lo, hi, n), = list(again.readBetweenOffsets({"after": [2]}, {"after": [5]}))
+    assert (json.loads(hi), n) == ([5], 4)
+
+
+def test_ranges_of_a_two_column_key_read_back_exactly(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+    stamps = [t0, t0, t0 + dt.timedelta(seconds=1), t0 + dt.timedelta(seconds=1), t0 + dt.timedelta(days=1)]
+    ids = [2, 1, 1, 3, 0]
+    path = str(tmp_path / "p")
+    os.makedirs(path)
+    pq.write_table(pa.table({"fetched_at": pa.array(stamps, pa.timestamp("us", tz="UTC")), "payload_id": ids}),
+                   f"{path}/a.parquet")
+    reader = CursorReader({"path": path, "order": "fetched_at,payload_id", "max_rows": "2"})
+    seen = []
+    start = {"after": None}
+    while True:
+        rows, end = reader.read(start)
+        rows = list(rows)
+        if not rows:
+            break
+        batch = spark.createDataFrame(rows, "lo string, hi string, row_count bigint")
+        got = cursor_rows(batch, path, ["fetched_at", "payload_id"]).collect()
+        assert len(got) == rows[0][2]
+        seen += sorted((r.fetched_at, r.payload_id) for r in got)
+        start = end
+    naive = [s.replace(tzinfo=None) for s in stamps]
+    assert seen == sorted(zip(naive, ids))
