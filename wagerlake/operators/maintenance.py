@@ -76,18 +76,6 @@ def statement_match_update(lines: DataFrame, matches: DataFrame) -> DataFrame:
             .drop("_dep", "_tx", "_amt"))
 
 
-def adjustment_backlink(adjustments: DataFrame, commissions: DataFrame) -> DataFrame:
-    """Sets ``commission_id`` on every adjustment named in a commission row's
-    comma-joined ``adjustment_ids``; ``claimed`` is left alone."""
-    named = (commissions.where(F.col("adjustment_ids").isNotNull())
-             .select(F.col("id").alias("_commission_id"),
-                     F.explode(F.split("adjustment_ids", ",")).alias("_adj"))
-             .select("_commission_id", F.trim("_adj").try_cast("bigint").alias("id")))
-    return (adjustments.join(named, "id", "left")
-            .withColumn("commission_id", F.coalesce("_commission_id", F.col("commission_id").cast("string")))
-            .drop("_commission_id"))
-
-
 def dimension_backfill(dim: DataFrame, fact_logins: DataFrame, master: DataFrame,
                        key: str = "id", login: str = "login_name") -> DataFrame:
     """Master rows to append to a local dimension: seen in facts, missing locally."""
