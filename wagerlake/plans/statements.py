@@ -45,13 +45,40 @@ def run_statement_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     return statement_fingerprint(Tables(spark, root).online_bank_data).select("id", "hash_id")
 
 
+# Statement tables are partitioned by the month of the transaction date, so a
+# reconciliation run rewrites only the months its lookback window covers.
+STATEMENT_MONTH = "statement_month"
+
+
+def with_statement_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn(STATEMENT_MONTH, F.trunc(F.to_date("transaction_date"), "month"))
+
+
 def statement_table(spark: SparkSession, lines: DataFrame, name: str | None = None) -> str:
-    """A statement table holding ``lines``."""
+    """A statement table holding ``lines``, partitioned by transaction month."""
     name = name or fresh_name("online_bank_data")
-    storage.create_table(lines.select(*STATEMENT_COLUMNS), name, fresh_dir(spark, name))
+    storage.create_table(with_statement_month(lines.select(*STATEMENT_COLUMNS)), name, fresh_dir(spark, name),
+                         [STATEMENT_MONTH])
     return name
 
 
+def empty_statement_table(spark: SparkSession, like: DataFrame) -> str:
+    """An empty statement table with the columns of ``like``, partitioned by transaction month."""
+    name = fresh_name("online_bank_data")
+    storage.create_empty_table(spark, with_statement_month(like.select(*STATEMENT_COLUMNS)), name,
+                               fresh_dir(spark, name), [STATEMENT_MONTH])
+    return name
+
+
+def months_between(lo: dt.date, hi: dt.date) -> list[dt.date]:
+    """First days of the months from ``lo`` to ``hi``, both included."""
+    out, m = [], lo.replace(day=1)
+    while m <= hi:
+        out.append(m)
+        m = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    return out
+
+
 def ingest_statement_lines(spark: SparkSession, payloads: DataFrame, name: str) -> DataFrame:
     """Decodes bank pages and appends the lines not stored yet; returns them.
 
@@ -65,7 +92,7 @@ def ingest_statement_lines(spark: SparkSession, payloads: DataFrame, name: str)
                       "bank_reference", "bank_description", "amount", "transaction_date",
                       F.lit(0).cast("bigint").alias("deposit_id"), F.lit(None).cast("string").alias("transaction_id"),
                       F.lit(None).cast("decimal(20,6)").alias("deposit_amount"))
-    storage.append(rows, name)
+    storage.append(with_statement_month(rows), name)
     return new.select(*LINE_COLUMNS)
 
 
@@ -94,12 +121,21 @@ def run_deposit_match(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile(spark: SparkSession, t: Tables, name: str, lo: dt.date, hi: dt.date) -> None:
     """One reconciliation run over statement table ``name``: open lines dated in
-    ``[lo, hi]`` are matched to pending deposits and the matches written back."""
+    ``[lo, hi]`` are matched to pending deposits and the matches written back.
+
+    Only lines of the window can match, so only the months of the window are
+    rewritten (staged first, then swapped in by partition); older months are
+    read for their linked deposit ids alone.
+    """
     lines = spark.table(name)
     pending = REC.pending_deposits(t.deposit, t.bank_account, t.bank, lines)
     matches = REC.deposit_match(pending, REC.open_statement_lines(lines, lo, hi))
-    updated = statement_match_update(lines, REC.statement_match_rows(matches))
-    storage.swap_in(updated, name, fresh_dir(spark, f"{name}-v"))
+    months = months_between(lo, hi)
+    scope = lines.where(F.col(STATEMENT_MONTH).isin(*months))
+    updated = statement_match_update(scope, REC.statement_match_rows(matches))
+    staged = storage.stage(updated, fresh_dir(spark, f"{name}-v"))
+    keys = {m.isoformat() for m in months}
+    storage.replace_scope(staged, name, [STATEMENT_MONTH], in_scope=lambda spec: spec[STATEMENT_MONTH] in keys)
 
 
 def run_deposit_reconciliation(spark: SparkSession, root: str, lo: dt.date = dt.date(2024, 1, 1),
