@@ -118,3 +118,35 @@ def test_backlink_writes_commission_ids_onto_named_adjustments(spark):
     got = {r.id: r.commission_id for r in fees.adjustment_backlink(adjustments, commissions).collect()}
     assert got == {1: "10:20240101:USD", 2: "99:20240101:VND", 3: "11:20240101:THB", 4: "11:20240101:THB",
                    5: None}
+
+
+def test_daily_and_period_fees_group_and_split(spark):
+    rows = spark.createDataFrame([
+        (10, 1, "alice", "VND", 1, D("100"), D("1.5"), "DLBT", None, T(2024, 2, 1, 3)),
+        (10, 1, "alice", "VND", 1, D("50"), D("1.5"), "DLBT", None, T(2024, 2, 1, 20)),
+        (10, 1, "alice", "VND", 2, D("40"), D("2"), "DLBT", None, T(2024, 2, 2)),
+        (10, 1, "alice", "VND", 3, D("-7"), D("100"), None, "Chargeback: -7.000000", T(2024, 2, 2)),
+        (10, 1, "alice", "VND", 1, D("999"), D("1.5"), "DLBT", None, T(2024, 3, 1)),   # next period
+    ], "affiliate_id bigint, member_id bigint, member_name string, currency string, fee_type int, "
+       "amount decimal(20,6), rate decimal(12,6), payment_method_code string, remark string, created_at timestamp")
+    daily = fees.member_daily_fees(rows)
+    assert daily.count() == 4
+    period = fees.period_fees(daily, dt.date(2024, 2, 1), dt.date(2024, 3, 1))
+    got = {r.fee_type: (r.amount, r.payment_method_code, r.remark) for r in period.collect()}
+    assert got == {1: (D("150"), "DLBT", ""), 2: (D("40"), "DLBT", ""), 3: (D("-7"), "", "Chargeback: -7.000000")}
+    split = C.member_commission_summary(
+        spark.createDataFrame([], "affiliate_id bigint, member_id bigint, member_name string, currency string, "
+                                  "total_stake decimal(20,6), win_loss decimal(20,6)"), period).collect()
+    (s,) = split
+    assert (s.deposit_amount, s.withdrawal_amount, s.other_fee, s.expenses, s.total_stake) == \
+        (D("150"), D("40"), D("-7"), D("3.05"), D("0"))
+
+
+def test_usd_conversion_converts_only_the_named_columns(spark):
+    from wagerlake.functions.currency import usd_conversion
+    df = spark.createDataFrame([("vnd", D("1000"), D("1000")), ("EUR", D("5"), D("5")), (None, D("1"), D("1"))],
+                               "currency string, company_win_loss decimal(20,6), total_stake decimal(20,6)")
+    got = sorted((r.currency or "", r.usd_rate, r.company_win_loss, r.total_stake)
+                 for r in usd_conversion(df, ["company_win_loss"]).collect())
+    assert got == [("", D("0"), D("0"), D("1")), ("EUR", D("0"), D("0"), D("5")),
+                   ("vnd", D("0.041"), D("41"), D("1000"))]

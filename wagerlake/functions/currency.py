@@ -33,3 +33,11 @@ def usd_rate(cur: Column, rates: dict | None = None) -> Column:
     for code, rate in rates.items():
         out = F.when(up == F.lit(code), F.lit(rate)).otherwise(out)
     return out.cast("decimal(12,6)")
+
+
+def usd_conversion(df: DataFrame, cols, currency: str = "currency", rates: dict | None = None) -> DataFrame:
+    """Adds ``usd_rate`` by upper-cased currency (0 when unknown) and converts ``cols``
+    into USD money; other columns, stakes among them, stay in local currency."""
+    out = df.withColumn("usd_rate", usd_rate(F.col(currency), rates))
+    return out.withColumns({c: (F.col(c).cast("decimal(20,6)") * F.col("usd_rate")).cast("decimal(20,6)")
+                            for c in cols})
