@@ -64,3 +64,24 @@ def test_ranges_of_a_two_column_key_read_back_exactly(spark, tmp_path):
         start = end
     naive = [s.replace(tzinfo=None) for s in stamps]
     assert seen == sorted(zip(naive, ids))
+
+
+def test_planning_reads_only_the_files_around_the_cursor(tmp_path):
+    path = str(tmp_path / "ordered")
+    os.makedirs(path)
+    for i in range(5):
+        pq.write_table(pa.table({"k": list(range(10 * i, 10 * i + 10))}), f"{path}/part-{i}.parquet")
+    reader = CursorReader({"path": path, "order": "k", "max_rows": "5"})
+    rows, end = reader.read({"after": None})
+    assert end == {"after": [4]} and len(reader._keys) == 1
+    reader.commit(end)
+    assert [n for _, n in _batches(reader)] == [5] * 10
+
+
+def test_a_run_of_equal_keys_across_files_stays_whole(tmp_path):
+    path = str(tmp_path / "runs")
+    os.makedirs(path)
+    pq.write_table(pa.table({"k": [1, 2, 2]}), f"{path}/a.parquet")
+    pq.write_table(pa.table({"k": [2, 2, 3]}), f"{path}/b.parquet")
+    reader = CursorReader({"path": path, "order": "k", "max_rows": "2"})
+    assert _batches(reader) == [([1], 1), ([2], 4), ([3], 1)]

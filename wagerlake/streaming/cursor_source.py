@@ -9,11 +9,12 @@ equal keys, so the cursor can be the last key itself.
 The stream does not carry the rows. Each micro-batch holds one row per
 source, the key range ``(lo, hi]`` it covers; ``cursor_rows`` turns the
 ranges into a filtered Parquet read that Spark runs on the executors, with
-the range pushed down to the scan. Planning reads only the key columns:
-each file's keys are read once, a file whose integer first key tops out
-below the cursor is skipped by its footer statistics, and the keys of
-files wholly behind the committed cursor are dropped from memory, so the
-planner holds the keys of the unread tail only.
+the range pushed down to the scan. Planning reads only the key columns,
+and only of the files around the cursor: footer statistics skip files
+wholly behind it and order the rest by their smallest key, and reading
+stops once the remaining files all start after the batch's last key. A
+table appended in key order is thus planned from its newest files; keys
+of files behind the committed cursor are dropped from memory.
 
 Options: ``path`` (Parquet file or folder), ``order`` (comma-separated
 key columns, compared in order), ``max_rows`` (default 5000).
@@ -61,6 +62,7 @@ class CursorReader(SimpleDataSourceStreamReader):
         self.order = [c.strip() for c in options["order"].split(",")]
         self.max_rows = int(options.get("max_rows", 5000))
         self._keys = {}  # file -> array of key columns (int64), rows in file order
+        self._ranges = {}  # file -> (min, max) of the first key column, or None
 
     def initialOffset(self) -> dict:
         return {"after": None}
@@ -70,41 +72,72 @@ class CursorReader(SimpleDataSourceStreamReader):
 
         return ds.dataset(self.path, format="parquet").files
 
-    def _file_max(self, file):
-        """The file's largest first key from its footer, or None when unknown."""
+    def _file_range(self, file):
+        """(min, max) of the file's first key column from its footer, in the keys'
+        int64 units; None when a row group has no statistics."""
+        if file in self._ranges:
+            return self._ranges[file]
         import pyarrow.parquet as pq
 
         md = pq.ParquetFile(file).metadata
         names = [md.schema.column(i).name for i in range(md.num_columns)]
         col = names.index(self.order[0])
-        best = None
+        lo = hi = None
         for g in range(md.num_row_groups):
             st = md.row_group(g).column(col).statistics
             if st is None or not st.has_min_max:
-                return None
-            best = st.max if best is None else max(best, st.max)
-        return best
-
-    def _load(self, after):
+                lo = hi = None
+                break
+            a, b = _stat_int(st.min), _stat_int(st.max)
+            if a is None or b is None:
+                lo = hi = None
+                break
+            lo = a if lo is None else min(lo, a)
+            hi = b if hi is None else max(hi, b)
+        self._ranges[file] = None if lo is None else (lo, hi)
+        return self._ranges[file]
+
+    def _file_keys(self, file):
         import pyarrow.parquet as pq
 
-        for file in self._files():
-            if file in self._keys:
-                continue
-            top = self._file_max(file)
-            if after is not None and isinstance(top, int) and top < after[0]:
-                self._keys[file] = np.empty((len(self.order), 0), dtype=np.int64)
-                continue
+        if file not in self._keys:
             table = pq.read_table(file, columns=self.order)
             self._keys[file] = np.stack([_as_int64(table.column(c)) for c in self.order]) if table.num_rows \
                 else np.empty((len(self.order), 0), dtype=np.int64)
-        parts = [k for k in self._keys.values() if k.shape[1]]
-        if not parts:
-            return np.empty((len(self.order), 0), dtype=np.int64)
-        keys = np.concatenate(parts, axis=1)
-        if after is not None:
-            keys = keys[:, _greater(keys, after)]
-        return keys[:, np.lexsort(keys[::-1])]
+        return self._keys[file]
+
+    def _load(self, after, upto=None):
+        """Sorted keys after ``after`` from the files that can hold the next batch.
+
+        Files are read in order of their smallest first key; reading stops once
+        every remaining file starts above the batch's last key (``upto`` when
+        given, else the ``max_rows``-th key), so only the files around the
+        cursor are read. Files without statistics are always read.
+        """
+        empty = np.empty((len(self.order), 0), dtype=np.int64)
+        files = []
+        for f in self._files():
+            r = self._file_range(f)
+            if after is not None and r is not None and r[1] < after[0]:
+                continue
+            files.append((r is not None, r[0] if r is not None else 0, f))
+        files.sort()
+        parts, keys = [], empty
+        for known, low, f in files:
+            if known and keys.shape[1]:
+                if upto is not None and low > upto[0]:
+                    break
+                if upto is None and keys.shape[1] >= self.max_rows and low > keys[0, self.max_rows - 1]:
+                    break
+            k = self._file_keys(f)
+            if after is not None and k.shape[1]:
+                k = k[:, _greater(k, after)]
+            if k.shape[1]:
+                parts.append(k)
+                keys = np.concatenate(parts, axis=1)
+                keys = keys[:, np.lexsort(keys[::-1])]
+                parts = [keys]
+        return keys
 
     def read(self, start: dict):
         keys = self._load(start["after"])
@@ -125,7 +158,7 @@ class CursorReader(SimpleDataSourceStreamReader):
         return iter([(json.dumps(start["after"]), json.dumps(end), n)]), {"after": end}
 
     def readBetweenOffsets(self, start: dict, end: dict):
-        keys = self._load(start["after"])
+        keys = self._load(start["after"], end["after"])
         upto = ~_greater(keys, end["after"]) if keys.shape[1] else []
         return iter([(json.dumps(start["after"]), json.dumps(end["after"]), int(sum(upto)))])
 
@@ -139,6 +172,23 @@ class CursorReader(SimpleDataSourceStreamReader):
                 self._keys[file] = keys[:, :0]
 
 
+def _stat_int(v):
+    """A footer statistic in the keys' int64 units (microseconds, days), or None."""
+    import datetime as dt
+
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, int):
+        return v
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        return (v - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    if isinstance(v, dt.date):
+        return (v - dt.date(1970, 1, 1)).days
+    return None
+
+
 def _greater(keys, after):
     """Mask of key columns lexicographically greater than ``after``."""
     out = np.zeros(keys.shape[1], dtype=bool)
