@@ -34,6 +34,8 @@ ONE_CALL_ROUTES = {"ACB": 200, "EXIM": None}
 
 PAYLOAD_COLUMNS = ["payload_id", "source", "bank_id", "bank_account_id", "page", "http_status", "body",
                    "fetched_at"]
+PAYLOAD_SCHEMA = ("payload_id bigint, source string, bank_id bigint, bank_account_id bigint, page int, "
+                  "http_status int, body string, fetched_at timestamp")
 
 Fetch = Callable[[DataFrame], DataFrame]
 
@@ -86,10 +88,5 @@ def paged_feed_scan(spark: SparkSession, accounts: DataFrame, fetch: Fetch, know
         seen = seen.unionByName(fetched_fingerprints(pages))
         page += 1
     if not rounds:
-        return spark.createDataFrame([], feeds_payload_schema())
+        return spark.createDataFrame([], PAYLOAD_SCHEMA)
     return reduce(lambda a, b: a.unionByName(b), rounds)
-
-
-def feeds_payload_schema() -> str:
-    return ("payload_id bigint, source string, bank_id bigint, bank_account_id bigint, page int, "
-            "http_status int, body string, fetched_at timestamp")
