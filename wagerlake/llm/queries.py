@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerlake.llm import exact_dedup, sharding
+from wagerlake.llm import bpe, exact_dedup, records, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """The path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the document that stays of its group of equal texts."""
     return exact_dedup.mark_copies(_table(spark, folder, "documents"))
@@ -22,3 +30,19 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     return (sharding.shard_rows(_table(spark, folder, "documents"), shards=40)
             .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def byte_bpe_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of byte-level BPE ids, with digests of the ids and of the text decoded from them."""
+    docs, ranks = _table(spark, folder, "documents").select("doc_id", "text"), _tokenizer("byte_bpe_multi_50k.tiktoken")
+    return bpe.decode_ids(bpe.encode_texts(docs, ranks).drop("text"), ranks).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's token ids as read back from binary record files: where they start, how many, their checksum."""
+    vocabulary = Path(_tokenizer("word_bpe_49k.json")).read_text(encoding="utf-8")
+    index = records.write_records(_table(spark, folder, "documents"), vocabulary, end_id=1)
+    return records.read_records(index).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
