@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerlake.llm import bpe, exact_dedup, records, sharding
+from wagerlake.llm import bpe, exact_dedup, mixing, records, sharding, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,15 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     index = records.write_records(_table(spark, folder, "documents"), vocabulary, end_id=1)
     return records.read_records(index).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's record as read back from WARC archives in which equal large payloads are stored once."""
+    pages = warc.read_archives(warc.write_archives(_table(spark, folder, "pages")))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words taken from each document for a mix of 1.5 times the corpus, sources weighted 5, 2, 1 in turn."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixing.mix(docs, weights=(5, 2, 1)).select("doc_id", "size", "source_size", "target", "taken")
