@@ -24,13 +24,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.llm.files import ship
+from wagerlake.llm.files import hold_batches, ship
 
 #: The split pattern of the rank files: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of text whose new words are merged together, and words kept from one such piece to the next.
-PIECE_CHARS, KNOWN_WORDS = 8_000_000, 600_000
+PIECE_CHARS, KNOWN_WORDS = 1_000_000, 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -104,7 +104,7 @@ def encode(texts: Iterable[str], merges: Merges, pattern: str = PATTERN,
 
     def merged(texts: list[str]) -> Iterator[bytes]:
         cut = [split(text) for text in texts]
-        new = list({word for words in cut for word in words if word not in known})
+        new = list(set().union(*cut).difference(known))
         raw = [word.encode("utf-8", "replace") for word in new]
         whole = [merges.ranks.get(word) for word in raw]  # a word that is a token needs no merges
         known.update((word, array("I", [rank]).tobytes()) for word, rank in zip(new, whole) if rank is not None)
@@ -133,6 +133,7 @@ def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = PATTERN) -> DataFrame:
     """The input's columns (one named ``token_ids`` is replaced) with ``token_ids``, a binary column of
     little-endian unsigned 32-bit ids."""
+    hold_batches(docs.sparkSession)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))  # a vocabulary, of fixed size
 
     @F.pandas_udf("binary")

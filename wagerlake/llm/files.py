@@ -26,6 +26,12 @@ def ship(module: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
+def hold_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Lowers the session's rows per Arrow batch, whose default of 10,000 is too many for rows with long texts."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(key, min(int(spark.conf.get(key)), rows))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so that later steps don't repeat its work."""
     path = fresh_dir(df.sparkSession, name)

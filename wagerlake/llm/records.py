@@ -1,7 +1,7 @@
 """Token ids as length-delimited binary records, with an index of their offsets.
 
 Texts are encoded with a ``tokenizers`` file and written in ascending id order,
-one file per range of ids. A record is framed as in TFRecord files: its length
+one file of some size per range of ids. A record is framed as in TFRecord files: its length
 (64 bits), the masked CRC-32C of the length, the data, and the masked CRC-32C of
 the data. The data are the token ids, little-endian, in 16 bits each if the
 vocabulary allows it and else in 32. The index is a table of its own, so a
@@ -15,6 +15,7 @@ A record whose checksum doesn't hold raises an error.
 from __future__ import annotations
 
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,8 @@ from wagerlake.llm import files
 #: The reflected polynomial of CRC-32C, and what TFRecord files add to a rotated checksum.
 POLYNOMIAL, MASK = 0x82F63B78, 0xA282EAD8
 
-#: Words whose ids a task keeps.
-KNOWN_WORDS = 600_000
+#: Bytes of text that go to one file, words whose ids a task keeps, and words encoded at once.
+FILE_BYTES, KNOWN_WORDS, NEW_WORDS = 64 * 1024 * 1024, 900_000, 10_000
 
 INDEX = "part int, file string, offset long, length long, width int, id {id}, before long, n_tokens long"
 
@@ -79,13 +80,15 @@ class Crc32c:
         return (((crc >> 15 | crc << 17) & 0xFFFFFFFF) + MASK & 0xFFFFFFFF).astype(np.uint32)
 
 
-def encode(texts: list[str], tokenizer: Tokenizer, known: dict[str, bytes], kind: np.dtype) -> Iterator[bytes]:
-    """The ids of each text as integers of ``kind``. The tokenizer must drop white space and never join over it, so that
+def encode(texts: list[str], tokenizer: Tokenizer, known: dict[str, bytes], kind: str) -> Iterator[bytes]:
+    """The ids of each text as integers of the array type ``kind``. The tokenizer must drop white space and never join over it, so that
     equal words have equal ids and each is encoded once; ``known`` keeps them between calls."""
     cut = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
-    new = list({word for words in cut for word in words if word not in known})
-    for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-        known[word] = np.array(found.ids, kind).tobytes()
+    new = list(set().union(*cut).difference(known))
+    for i in range(0, len(new), NEW_WORDS):
+        some = new[i:i + NEW_WORDS]
+        for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            known[word] = array(kind, found.ids).tobytes()
     for words in cut:
         yield b"".join(map(known.__getitem__, words))
     if len(known) > KNOWN_WORDS:
@@ -97,6 +100,7 @@ def write_records(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str
     """Encodes and writes every text; returns the stored index: file, offset, length and width of
     each record's data, ``id``, ``n_tokens`` and ``start``, the number of token ids before it in id order."""
     spark = docs.sparkSession
+    files.hold_batches(spark)
     vocabulary = spark.sparkContext.broadcast(tokenizer_json)  # of fixed size
     folder = files.new_folder(spark, "token-records")
 
@@ -106,24 +110,25 @@ def write_records(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str
             if tokenizer is None:
                 tokenizer = Tokenizer.from_str(vocabulary.value)
                 tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-                kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 65536 else "<u4")
+                kind = "H" if tokenizer.get_vocab_size() <= 65536 else "I"
                 address, out = files.create(folder, ".tfrecord")
-                end, offset = np.array([end_id], kind).tobytes(), 0
+                end, width, offset = array(kind, [end_id]).tobytes(), array(kind).itemsize, 0
             data = [ids + end for ids in encode(batch["text"].fillna("").tolist(), tokenizer, known, kind)]
             sizes = [struct.pack("<Q", len(x)) for x in data]
             for size, size_crc, x, x_crc in zip(sizes, crc.masked(sizes), data, crc.masked(data)):
                 out.write(b"".join((size, struct.pack("<I", size_crc), x, struct.pack("<I", x_crc))))
             length = np.array([len(x) for x in data], np.int64)
-            n, ends = length // kind.itemsize, np.cumsum(length + 16)
+            n, ends = length // width, np.cumsum(length + 16)
             yield pd.DataFrame({
                 "part": TaskContext.get().partitionId(), "file": address, "offset": offset + ends - length - 4,
-                "length": length, "width": kind.itemsize, "id": batch["id"], "before": before + np.cumsum(n) - n, "n_tokens": n})
+                "length": length, "width": width, "id": batch["id"], "before": before + np.cumsum(n) - n, "n_tokens": n})
             offset, before = offset + int(ends[-1]), before + int(n.sum())
         if tokenizer is not None:
             out.close()
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("tie", F.xxhash64("text"))
-    in_order = rows.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").drop("tie")
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    in_order = rows.repartitionByRange(-(-size // FILE_BYTES) or 1, "id", "tie").sortWithinPartitions("id", "tie").drop("tie")
     index = files.staged(in_order.mapInPandas(write, INDEX.format(id=rows.schema["id"].dataType.simpleString())), "token-index")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (index.groupBy("part").agg(F.sum("n_tokens").alias("n"))
