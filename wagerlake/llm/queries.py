@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerlake.llm import bpe, exact_dedup, mixing, records, sharding, warc
+from wagerlake.llm import bpe, exact_dedup, language, mixing, records, sharding, token_counts, warc
+from wagerlake.session import fresh_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +59,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken from each document for a mix of 1.5 times the corpus, sources weighted 5, 2, 1 in turn."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
     return mixing.mix(docs, weights=(5, 2, 1)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, from a new store with one batch."""
+    totals = token_counts.TokenTotals(spark, fresh_dir(spark, "token-totals"))
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+    totals.insert(counted, "documents")
+    return totals.current()
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model learned from the labelled documents that aren't held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn("held_out", language.held_out())
+    model = language.train(docs.where(~F.col("held_out")))
+    return language.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")

@@ -33,7 +33,7 @@ POLYNOMIAL, MASK = 0x82F63B78, 0xA282EAD8
 #: Bytes of text that go to one file, words whose ids a task keeps, and words encoded at once.
 FILE_BYTES, KNOWN_WORDS, NEW_WORDS = 64 * 1024 * 1024, 900_000, 10_000
 
-INDEX = "part int, file string, offset long, length long, width int, id {id}, before long, n_tokens long"
+INDEX = "part int, file string, offset long, length long, width int, id string, before long, n_tokens long"
 
 
 class Crc32c:
@@ -128,8 +128,10 @@ def write_records(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("tie", F.xxhash64("text"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    in_order = rows.repartitionByRange(-(-size // FILE_BYTES) or 1, "id", "tie").sortWithinPartitions("id", "tie").drop("tie")
-    index = files.staged(in_order.mapInPandas(write, INDEX.format(id=rows.schema["id"].dataType.simpleString())), "token-index")
+    in_order = rows.repartitionByRange(-(-size // FILE_BYTES) or 1, "id", "tie").sortWithinPartitions("id", "tie")
+    # as text, since pandas would turn whole numbers beside a null into floats
+    index = files.staged(in_order.select(F.col("id").cast("string"), "text").mapInPandas(write, INDEX), "token-index")
+    index = index.withColumn("id", F.col("id").cast(rows.schema["id"].dataType))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (index.groupBy("part").agg(F.sum("n_tokens").alias("n"))
              .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")))

@@ -37,10 +37,10 @@ INDEX = "file string, offset long, length long, url string, digest string"
 RECORD = "page_id long, record_type string, url string, payload_bytes long, payload_digest string, refers_to long, payload binary"
 
 
-def record(page_id, url: str | None, payload: bytes, digest: str, original, date: str) -> bytes:
+def record(page_id: str | None, url: str | None, payload: bytes, digest: str, original: str | None, date: str) -> bytes:
     """One WARC record, uncompressed. ``original`` is the id of the response that a revisit refers to."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    revisit = not pd.isna(original)
+    revisit = original is not None
     block = http if revisit else http + payload
     head = [
         "WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {_name(page_id)}",
@@ -51,8 +51,8 @@ def record(page_id, url: str | None, payload: bytes, digest: str, original, date
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _name(page_id) -> str:
-    return f"<urn:x-page:{'' if pd.isna(page_id) else int(page_id)}>"
+def _name(page_id: str | None) -> str:
+    return f"<urn:x-page:{page_id or ''}>"
 
 
 def _page(name: str | None) -> int | None:
@@ -110,7 +110,9 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
         if out is not None:
             out.close()
 
-    decided = with_originals(rows, least_bytes).select("id", "url", "payload", "digest", "original")
+    # ids as text, since pandas would turn whole numbers beside a null into floats
+    decided = with_originals(rows, least_bytes).select(
+        F.col("id").cast("string"), "url", "payload", "digest", F.col("original").cast("string"))
     return files.staged(decided.mapInPandas(write, INDEX), "warc-index")
 
 
@@ -121,9 +123,8 @@ def read_archives(index: DataFrame) -> DataFrame:
         for batch in batches:
             for address, rows in batch.groupby("file", sort=False):
                 ranges = [(int(at), int(n)) for at, n in zip(rows["offset"], rows["length"])]
-                found = pd.DataFrame([parse(gzip.decompress(x)) for x in files.read_ranges(address, ranges)],
-                                     columns=[c.split()[0] for c in RECORD.split(", ")])
-                yield found.astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame([parse(gzip.decompress(x)) for x in files.read_ranges(address, ranges)],
+                                   columns=[c.split()[0] for c in RECORD.split(", ")], dtype=object)
 
     return (index.select("file", "offset", "length").repartitionByRange("file", "offset")
             .sortWithinPartitions("file", "offset").mapInPandas(read, RECORD))
