@@ -31,7 +31,7 @@ from wagerlake.llm import files
 POLYNOMIAL, MASK = 0x82F63B78, 0xA282EAD8
 
 #: Bytes of text that go to one file, words whose ids a task keeps, and words encoded at once.
-FILE_BYTES, KNOWN_WORDS, NEW_WORDS = 64 * 1024 * 1024, 900_000, 10_000
+FILE_BYTES, KNOWN_WORDS, NEW_WORDS = 128 * 1024 * 1024, 1_500_000, 10_000
 
 INDEX = "part int, file string, offset long, length long, width int, id string, before long, n_tokens long"
 
