@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerlake.llm import bpe, exact_dedup, language, mixing, records, sharding, token_counts, warc
+from wagerlake.llm import (bpe, exact_dedup, language, mixing, near_dedup, neighbours, records, sharding, token_counts,
+                            warc)
 from wagerlake.session import fresh_dir
 
 
@@ -74,3 +75,14 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn("held_out", language.held_out())
     model = language.train(docs.where(~F.col("held_out")))
     return language.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of nearly equal texts, named by its smallest id, and whether it is the one that stays."""
+    return near_dedup.near_classes(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 vectors nearest to each vector whose id is divisible by 100."""
+    found = neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.withColumnRenamed("id", "vec_id")
