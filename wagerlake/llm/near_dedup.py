@@ -35,6 +35,9 @@ from wagerlake.llm.files import hold_batches, ship, staged
 #: each other in all bands with a chance of 1 in 2800.
 WORDS, BANDS, PLACES = 5, 20, 5
 
+#: Texts of one band on either side of a block of comparisons.
+BLOCK = 256
+
 #: Hashes of words that a task keeps.
 KNOWN_WORDS = 500_000
 
@@ -169,12 +172,8 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` of nodes (a, b) whose bags overlap by ``similarity`` or more."""
-    sizes = nodes.select("node", "size")
-    pairs = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-             .where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")))  # else it can't be
-    pairs = staged(pairs, "pairs")
+def _sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node`` and ``elements``, the bag as a set, of the ``wanted`` nodes."""
 
     @F.pandas_udf("array<int>")
     def elements(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -184,33 +183,78 @@ def links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: floa
             if len(known) > KNOWN_WORDS:
                 known.clear()
 
-    wanted = pairs.select(F.col("a").alias("number")).union(pairs.select("b")).distinct()
-    sets = staged(texts.select("number", "text").join(wanted, "number", "left_semi")
-                  .select("number", elements("text").alias("elements")), "bags")
+    texts = rows.select(F.col("number").alias("node"), "text").join(wanted.distinct(), "node", "left_semi")
+    return staged(texts.select("node", elements("text").alias("elements")), "sets")
+
+
+def links_to_hubs(members: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of each band's hub and another text in it that overlap by ``similarity`` or more."""
+    sizes = nodes.select("node", "size")
+    pairs = members.where("node != hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
+    pairs = staged(pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+                   .where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b"))  # else it can't be
+                   .select("a", "b"), "pairs")
+    sets = _sets(rows, pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
     shared = F.size(F.array_intersect("elements_a", "elements_b"))
     return (pairs.join(sets.toDF("a", "elements_a"), "a").join(sets.toDF("b", "elements_b"), "b")
             .where(shared >= similarity * (F.size("elements_a") + F.size("elements_b") - shared)).select("a", "b"))
 
 
+def links_between_groups(members: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) that overlap so among texts of one band with different ``root``.
+
+    The texts outside a band's largest group meet all texts in it, in blocks of
+    ``BLOCK`` by ``BLOCK``, and only links leave a block.
+    """
+    groups = members.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
+    shape = groups.groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
+    shape = shape.where("n > most").select("band", "main", F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int").alias("outside"),
+                                           F.ceil(F.col("n") / BLOCK).cast("int").alias("all"))
+    texts = staged(members.join(shape, "band"), "mixed-bands")
+    texts = texts.join(_sets(rows, texts.select("node")), "node")
+    some = F.xxhash64("node")
+    left = (texts.where("root != main").withColumn("i", F.pmod(some, F.col("outside")).cast("int"))
+            .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("all") - 1))))
+    right = (texts.withColumn("j", F.pmod(some, F.col("all")).cast("int"))
+             .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("outside") - 1))))
+
+    def compare(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(one) and len(other):
+            size = other["elements"].map(len).to_numpy()
+            names, code = np.unique(np.concatenate(list(other["elements"])), return_inverse=True)
+            starts, has = np.cumsum(size) - size, np.zeros(len(names) + 1, bool)
+            for node, root, mine in zip(one["node"], one["root"], one["elements"]):
+                at = np.searchsorted(names, mine)
+                at = at[(at < len(names)) & (names[np.minimum(at, len(names) - 1)] == mine)]
+                has[at] = True
+                shared = np.add.reduceat(has[code], starts, dtype=np.int64)
+                has[at] = False
+                near = (shared >= similarity * (len(mine) + size - shared)) & (other["root"].to_numpy() != root)
+                found += [(min(node, x), max(node, x)) for x in other["node"].to_numpy()[near].tolist()]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    key, columns = ["band", "i", "j"], ["node", "root", "elements"]
+    left, right = (side.select(*key, *columns).toDF(*key, *columns) for side in (left, right))
+    return (left.groupBy(*key).cogroup(right.groupBy(*key))
+            .applyInPandas(compare, "a long, b long").distinct())
+
+
 def _classes(rows: DataFrame, similarity: float) -> DataFrame:
     """``bag`` and ``first``, the first row of its class: whether its id is null, the id, and the row's number."""
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "number"))
     nodes = staged(rows.where("bag is not null").groupBy("bag").agg(
         F.min("number").alias("node"), first.alias("first"), F.first("size").alias("size"), F.min_by("bands", "number").alias("bands")), "bags")
     members = nodes.select(F.explode("bands").alias("band"), "node")
-    hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = staged(members.join(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "band"), "shared-bands")
+    # the text that shares most bands with others is most likely the one that the others were made from
+    members = members.join(members.groupBy("node").agg(F.sum("n").alias("met")), "node")
+    hubs = members.groupBy("band").agg(F.max_by("node", F.struct("met", "node")).alias("hub"))
     members = staged(members.join(hubs, "band").select("band", "node", "hub"), "bands")
 
-    with_hub = members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    near = staged(links(with_hub, nodes, rows, similarity), "links")
-    grouped = (members.join(components(near), "node", "left")
-               .select("band", "node", "hub", F.coalesce("root", "node").alias("root")))
-    mixed_bands = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    # pairs with the hub are done
-    open_ = staged(grouped.join(mixed_bands, "band", "left_semi").where("node != hub").select("band", "node", "root"), "open-bands")
-    a, b = open_.toDF("band", "a", "root_a"), open_.toDF("band", "b", "root_b")
-    rest = a.join(b, "band").where("a < b and root_a != root_b").select("a", "b").distinct()
-    all_links = near.unionByName(links(rest, nodes, rows, similarity))
+    near = staged(links_to_hubs(members, nodes, rows, similarity), "links")
+    grouped = members.join(components(near), "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    all_links = near.unionByName(links_between_groups(grouped, rows, similarity))
 
     grouped = nodes.join(components(all_links), "node", "left").select("bag", "first", F.coalesce("root", "node").alias("root"))
     return grouped.select("bag", "root").join(grouped.groupBy("root").agg(F.min("first").alias("first")), "root").select("bag", "first")
