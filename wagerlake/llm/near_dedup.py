@@ -236,8 +236,7 @@ def links_between_groups(members: DataFrame, rows: DataFrame, similarity: float)
 
     key, columns = ["band", "i", "j"], ["node", "root", "elements"]
     left, right = (side.select(*key, *columns).toDF(*key, *columns) for side in (left, right))
-    return (left.groupBy(*key).cogroup(right.groupBy(*key))
-            .applyInPandas(compare, "a long, b long").distinct())
+    return staged(left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(compare, "a long, b long").distinct(), "links")
 
 
 def _classes(rows: DataFrame, similarity: float) -> DataFrame:
