@@ -97,15 +97,14 @@ def purge_month(run_date: dt.date, months: int = 3) -> tuple[dt.date, dt.date] |
 
 
 def retention_purge(spark: SparkSession, table: str, run_date: dt.date, months: int = 3,
-                    day_col: str = "business_date") -> list[dict]:
-    """On the 1st of a month drops the daily partitions of the month ``months`` back."""
+                    day_col: str = "business_date") -> list[dt.date]:
+    """On the 1st of a month removes the daily partitions of the month ``months`` back; returns their days."""
     window = purge_month(run_date, months)
     if window is None:
         return []
     lo, hi = window
-
-    def keep(spec):
-        d = dt.date.fromisoformat(spec[day_col])
-        return not (lo <= d < hi)
-
-    return storage.drop_partitions(spark, table, keep)
+    specs = storage.partitions(spark, table)
+    days = sorted({d for d in (dt.date.fromisoformat(s[day_col]) for s in specs) if lo <= d < hi})
+    for day in days:
+        storage.clear_partitions(spark, table, {day_col: day}, [c for c in specs[0] if c != day_col])
+    return days

@@ -132,7 +132,7 @@ PRODUCTS: dict[str, ProductSpec] = {p.name: p for p in [
                 reward_stake="CASE WHEN result_amount <> 0 THEN bet_amount ELSE 0 END",
                 prototype_stake="bet_amount"),
     ProductSpec("simpleplayfisher", "simpleplay_wager", "bet_id", "bet_time", "username",
-                where="NOT (game_type <=> 'slot')",
+                where="game_type <> 'slot'",
                 commission_stake="CASE WHEN NOT (result_amount <=> 0) THEN bet_amount ELSE 0 END",
                 commission_win_loss="result_amount", reward_stake="_stake",
                 prototype_stake="bet_amount"),

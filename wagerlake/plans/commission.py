@@ -163,9 +163,10 @@ def run_payout_decision(spark: SparkSession, root: str) -> DataFrame:
 
 def run_payout_calendar(spark: SparkSession, root: str,
                         lo: dt.date = dt.date(2024, 1, 1), hi: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
-    """Payout calendar for every date of the wagers' span within ``[lo, hi]``."""
+    """Payout calendar for every date of the quarters that have wagers, within ``[lo, hi]``."""
     t = Tables(spark, root)
-    span = t.pgsoft_wager.agg(F.min(F.to_date("bet_time")).alias("a"), F.max(F.to_date("bet_time")).alias("b"))
+    span = t.pgsoft_wager.agg(F.trunc(F.min("bet_time"), "quarter").alias("a"),
+                              F.date_sub(F.add_months(F.trunc(F.max("bet_time"), "quarter"), 3), 1).alias("b"))
     dates = span.select(F.explode(F.sequence(F.greatest("a", F.lit(lo)), F.least("b", F.lit(hi))))
                         .alias("run_date"))
     return payout_calendar(dates)

@@ -1,7 +1,7 @@
--- Payout frequencies due on each date of the wagers' span in the first quarter of 2024.
+-- Payout frequencies due on each date of the first quarter of 2024, if it has wagers.
 WITH span AS (
-    SELECT greatest(min(CAST(timezone('UTC', bet_time) AS DATE)), DATE '2024-01-01') AS a,
-           least(max(CAST(timezone('UTC', bet_time) AS DATE)), DATE '2024-03-31') AS b
+    SELECT greatest(CAST(date_trunc('quarter', min(timezone('UTC', bet_time))) AS DATE), DATE '2024-01-01') AS a,
+           least(CAST(date_trunc('quarter', max(timezone('UTC', bet_time))) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE), DATE '2024-03-31') AS b
     FROM pgsoft_wager
 ),
 days AS (

@@ -31,6 +31,13 @@ def rerun_summary_day(raw_wagers: DataFrame, name: str, day: dt.date, with_count
     storage.replace_partitions(rows.drop("summary_date"), name, {"summary_date": day})
 
 
+def rerun_summary_month(raw_wagers: DataFrame, name: str, month: dt.date) -> None:
+    """Recomputes one calendar month from the raw wager rows and replaces exactly that month's partition."""
+    lo = month.replace(day=1)
+    bets = wager_set_in_window(raw_wagers, lo, (lo + dt.timedelta(days=31)).replace(day=1), "utc")
+    storage.replace_partitions(player_monthly_summary(bets).drop("summary_month"), name, {"summary_month": lo})
+
+
 def run_player_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily totals per player over the latest version of every bet, kept by day."""
     t = Tables(spark, root)

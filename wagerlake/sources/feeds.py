@@ -25,7 +25,8 @@ def _struct(fields: list[str]) -> str:
 
 
 def valid_json(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
+    """Whether ``body`` parses as JSON; an object that repeats a key does, though it has no variant value."""
+    return F.try_parse_json(body).isNotNull() | F.from_json(body, "map<string,string>").isNotNull()
 
 
 def _pages(payloads: DataFrame, source: str) -> DataFrame:
@@ -153,7 +154,7 @@ XML_SCHEMA = (f"ErrorMsgId string, ErrorMsg string, BetDetailList struct<BetDeta
 
 
 def parse_xml(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn("x", F.from_xml("body", XML_SCHEMA))
+    return payloads.withColumn("x", F.from_xml("body", XML_SCHEMA, {"ignoreSurroundingSpaces": "false"}))
 
 
 def xml_feed_pages(payloads: DataFrame) -> DataFrame:

@@ -50,16 +50,17 @@ def write_layouts(spark: SparkSession, wagers: DataFrame, root: str, id_width: i
     ``by_player``: bucketed by player and sorted by time, so a player's
     history is one bucket; rows without a player are left out.
     ``by_month``: partitioned by month, sorted by time, for period scans.
+    The partition column leads each sort, since the writer would otherwise sort by it again.
     """
     from wagerlake.session import fresh_name
 
     by_id = f"{root}/by_id"
     (wagers.withColumn("bet_id_range", bet_id_range("bet_id", id_width))
-     .hint("rebalance", "bet_id_range").sortWithinPartitions("bet_id")
+     .hint("rebalance", "bet_id_range").sortWithinPartitions("bet_id_range", "bet_id")
      .write.partitionBy("bet_id_range").parquet(by_id))
     by_month = f"{root}/by_month"
     (wagers.withColumn("year_month", year_month(F.col("bet_time")))
-     .hint("rebalance", "year_month").sortWithinPartitions("bet_time", "bet_id")
+     .hint("rebalance", "year_month").sortWithinPartitions("year_month", "bet_time", "bet_id")
      .write.partitionBy("year_month").parquet(by_month))
     table = fresh_name(name_prefix or "wager_by_player")
     (wagers.where(F.col(player).isNotNull())

@@ -3,7 +3,8 @@
 VTB is paged by page number and VCB by offset (100 lines a page): an
 account is polled page after page until a page is empty, fails, or holds
 no line that is not already stored or fetched earlier in the scan. ACB
-(up to 200 lines) and EXIM answer in one call.
+(up to 200 lines) and EXIM answer in one call; if such an answer is full and
+holds no known line, older new lines may be missing, which is an error.
 
 Each round fetches the next page of every account still being polled, so
 accounts are polled in parallel and only the page loop is sequential. The
@@ -65,14 +66,24 @@ def continuing_accounts(accounts: DataFrame, pages: DataFrame, seen: DataFrame)
             .join(ok, "bank_account_id", "left_semi").join(new, "bank_account_id", "left_semi"))
 
 
+def cut_off_accounts(accounts: DataFrame, pages: DataFrame, seen: DataFrame) -> DataFrame:
+    """One-call accounts whose answer has as many lines as it can hold, all of them new."""
+    known = seen.distinct().withColumn("known", F.lit(1))
+    lines = fetched_fingerprints(pages).join(known, ["bank_account_id", "hash_id"], "left")
+    counts = lines.groupBy("bank_account_id").agg(F.count(F.lit(1)).alias("n"), F.count("known").alias("known"))
+    sizes = page_requests(accounts.where(F.col("route").isin(*ONE_CALL_ROUTES)), 0).select("bank_account_id", "page_size")
+    return counts.join(sizes, "bank_account_id").where((F.col("n") >= F.col("page_size")) & (F.col("known") == 0))
+
+
 def paged_feed_scan(spark: SparkSession, accounts: DataFrame, fetch: Fetch, known: DataFrame,
                     max_pages: int | None = None) -> DataFrame:
     """All pages fetched for ``accounts`` (``id, bank_id, route`` as from
     ``pollable_accounts``; other routes are skipped), as payload rows.
 
     ``known`` holds ``bank_account_id, hash_id`` of the stored lines.
-    ``max_pages`` bounds the rounds only as a guard against an interface
-    that never runs dry; None polls until every account stops.
+    ``max_pages`` guards against an interface that never runs dry: accounts
+    that still have pages after so many rounds are an error. None polls until
+    every account stops.
     """
     active = storage.stage(
         accounts.where(F.col("route").isin(*PAGED_ROUTES, *ONE_CALL_ROUTES))
@@ -80,10 +91,14 @@ def paged_feed_scan(spark: SparkSession, accounts: DataFrame, fetch: Fetch, know
     seen = known.select("bank_account_id", "hash_id")
     rounds = []
     page = 0
-    while not active.isEmpty() and (max_pages is None or page < max_pages):
+    while not active.isEmpty():
+        if page == max_pages:
+            raise RuntimeError(f"{active.count()} accounts have more than {max_pages} pages")
         pages = storage.stage(fetch(page_requests(active, page)).select(*PAYLOAD_COLUMNS),
                               fresh_dir(spark, f"scan-page-{page}"))
         rounds.append(pages)
+        if page == 0 and (cut_off := cut_off_accounts(active, pages, seen).count()):
+            raise RuntimeError(f"{cut_off} accounts may have more new lines than one answer holds")
         active = storage.stage(continuing_accounts(active, pages, seen), fresh_dir(spark, f"scan-active-{page}"))
         seen = seen.unionByName(fetched_fingerprints(pages))
         page += 1

@@ -99,6 +99,12 @@ def drop_partitions(spark: SparkSession, name: str, keep=lambda spec: True) -> l
     return dropped
 
 
+def clear_partitions(spark: SparkSession, name: str, static: dict, dynamic: list[str] | None = None) -> None:
+    """Removes every partition matching ``static`` from ``name``, its rows as well as its catalog entry, so
+    that rows written to it later stand alone."""
+    replace_partitions(spark.createDataFrame([], spark.table(name).drop(*static).schema), name, static, dynamic)
+
+
 def swap_in(df: DataFrame, name: str, path: str) -> None:
     """Replaces the contents of ``name`` with ``df``, which may read ``name`` itself.
 
