@@ -39,7 +39,7 @@ WORDS, BANDS, PLACES = 5, 20, 5
 BLOCK = 256
 
 #: Hashes of words that a task keeps.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -203,14 +203,17 @@ def links_to_hubs(members: DataFrame, nodes: DataFrame, rows: DataFrame, similar
 def links_between_groups(members: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) that overlap so among texts of one band with different ``root``.
 
-    The texts outside a band's largest group meet all texts in it, in blocks of
-    ``BLOCK`` by ``BLOCK``, and only links leave a block.
+    Bands are taken together by their largest group, so that two texts meet once and
+    not in every band they share. The texts outside that group meet all texts, in
+    blocks of ``BLOCK`` by ``BLOCK``, and only links leave a block.
     """
     groups = members.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
-    shape = groups.groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
-    shape = shape.where("n > most").select("band", "main", F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int").alias("outside"),
-                                           F.ceil(F.col("n") / BLOCK).cast("int").alias("all"))
-    texts = staged(members.join(shape, "band"), "mixed-bands")
+    main = groups.groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
+    main = main.where("n > most and n > 2").select("band", "main")  # two texts have been compared
+    texts = staged(members.join(main, "band").select("main", "node", "root").distinct(), "mixed-bands")
+    shape = texts.groupBy("main").agg(F.ceil(F.count_if(F.col("root") != F.col("main")) / BLOCK).cast("int").alias("outside"),
+                                      F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("all"))
+    texts = texts.join(shape, "main")
     texts = texts.join(_sets(rows, texts.select("node")), "node")
     some = F.xxhash64("node")
     left = (texts.where("root != main").withColumn("i", F.pmod(some, F.col("outside")).cast("int"))
@@ -234,7 +237,7 @@ def links_between_groups(members: DataFrame, rows: DataFrame, similarity: float)
                 found += [(min(node, x), max(node, x)) for x in other["node"].to_numpy()[near].tolist()]
         return pd.DataFrame(found, columns=["a", "b"])
 
-    key, columns = ["band", "i", "j"], ["node", "root", "elements"]
+    key, columns = ["main", "i", "j"], ["node", "root", "elements"]
     left, right = (side.select(*key, *columns).toDF(*key, *columns) for side in (left, right))
     return staged(left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(compare, "a long, b long").distinct(), "links")
 
