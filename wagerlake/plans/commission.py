@@ -10,6 +10,7 @@ is computed in parallel.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,14 +188,20 @@ def run_periods(spark: SparkSession, t: Tables, periods, frequency: str = MONTHL
                 cfg: CommissionSettings = CommissionSettings(), name: str | None = None,
                 daily: DataFrame | None = None, costs: PaymentCosts | None = None) -> str:
     """Computes and writes the commission rows of ``periods`` in order; returns the table.
-    With ``costs``, each period carries its members' fees, and the last (due) period
-    the open affiliate adjustments."""
+
+    With ``name``, an existing table is continued: the first period carries over from
+    the stored rows of the period that ends where it starts, if there are any. With
+    ``costs``, each period carries its members' fees, and the last (due) period the
+    open affiliate adjustments."""
     terms = C.affiliate_terms(t.affiliate_account, frequency, cfg)
     counts = C.affiliate_member_counts(t.members)
     if daily is None:
         daily = spark.table(daily_partials_table(spark, t, cfg))
     name = name or fresh_name("cm_commission")
     previous = None
+    if spark.catalog.tableExists(name):
+        stored = spark.table(name).where(F.col("to_transaction_date") == F.lit(periods[0][0]))
+        previous = None if stored.isEmpty() else stored
     for lo, hi in periods:
         fees = costs.fees(lo, hi) if costs is not None else None
         totals = period_totals(daily, terms, (lo, hi), cfg, fees=fees)
@@ -206,7 +213,7 @@ def run_periods(spark: SparkSession, t: Tables, periods, frequency: str = MONTHL
         ledger = C.affiliate_ledger_union(totals, adjustments, carried)
         rows = C.period_commission(ledger, terms, counts, (lo, hi), frequency, cfg)
         rows = rows.withColumn("created_at", F.current_timestamp()).withColumn("updated_at", F.current_timestamp())
-        if previous is None:
+        if not spark.catalog.tableExists(name):
             storage.create_empty_table(spark, rows, name, fresh_dir(spark, name), ["from_transaction_date"])
         write_period(spark, rows, name, lo)
         previous = spark.table(name).where(F.col("from_transaction_date") == F.lit(lo))
@@ -222,37 +229,66 @@ def run_commission_rollover(spark: SparkSession, root: str) -> DataFrame:
         "previous_settlement", "total_amount", "grand_total", "rollover_next_month", "commission_status")
 
 
-def run_affiliate_commission(spark: SparkSession, root: str, run_date: dt.date = dt.date(2024, 3, 1),
-                             frequency: str = MONTHLY, costs: PaymentCosts | None = None) -> DataFrame:
-    """The commission run of ``run_date``: the previous and the due period are computed in
-    order, and the due period's wager, fee (with ``costs``) and summary detail tables are
-    written beside it."""
-    t = Tables(spark, root)
-    cal = payout_calendar(spark.createDataFrame([(run_date,)], "run_date date")) \
-        .where(F.col("frequency") == frequency).collect()
-    if not cal:
+def due_until(spark: SparkSession, run_date: dt.date, frequency: str, since: dt.date) -> list[tuple]:
+    """The periods of ``frequency`` that end after ``since``, up to the one due on ``run_date``, in order."""
+    days = spark.range((run_date - since).days + 1).select(F.date_sub(F.lit(run_date), F.col("id").cast("int")).alias("run_date"))
+    due = payout_calendar(days).where(F.col("frequency") == frequency).orderBy("period_end").collect()
+    if not due or due[-1].run_date != run_date:
         raise ValueError(f"{frequency} commission is not due on {run_date}")
-    p = cal[0]
-    daily = spark.table(daily_partials_table(spark, t))
-    name = run_periods(spark, t, [(p.previous_start, p.previous_end), (p.period_start, p.period_end)],
-                       frequency, daily=daily, costs=costs)
+    return [(p.period_start, p.period_end) for p in due if p.period_end > since]
+
+
+@dataclass(frozen=True)
+class CommissionTables:
+    """Names of a run's tables: the commission rows of all periods, and the due period's details."""
+
+    commission: str
+    period: tuple
+    wagers: str
+    summary: str
+    fees: str | None
+
+
+def commission_run(spark: SparkSession, t: Tables, run_date: dt.date, frequency: str = MONTHLY,
+                   costs: PaymentCosts | None = None, name: str | None = None, partials: str | None = None) -> CommissionTables:
+    """The commission run of ``run_date`` with its wager, fee (with ``costs``) and summary details.
+
+    ``name`` is the commission table to continue: only periods after the last one it
+    holds are computed, and the due one, whose approved rows stay. Without it, all
+    periods since the first wager are computed in order, since each carries the last
+    one's rollover. ``partials`` is the daily partials table, if it is kept.
+    """
+    daily = spark.table(partials or daily_partials_table(spark, t))
+    first = daily.agg(F.min("business_date")).first()[0] or run_date - dt.timedelta(days=1)
+    periods = due_until(spark, run_date, frequency, min(first, run_date - dt.timedelta(days=1)))
+    if name and spark.catalog.tableExists(name):
+        stored = {r[0] for r in spark.table(name).select("from_transaction_date").distinct().collect()}
+        missing = [i for i, (lo, _) in enumerate(periods) if lo not in stored]
+        periods = periods[min([*missing, len(periods) - 1]):]
+    name = run_periods(spark, t, periods, frequency, daily=daily, costs=costs, name=name)
+    lo, hi = periods[-1]
     terms = C.affiliate_terms(t.affiliate_account, frequency)
-    period = (p.period_start, p.period_end)
-    stamp = {"usd_rate": None, "commission_status": F.lit(1), "from_transaction_date": F.lit(p.period_start),
-             "to_transaction_date": F.lit(p.period_end)}
-    wager_detail = C.payout_cohort_filter(C.period_wagers(daily, *period), terms)
-    fee_detail = costs.fees(*period) if costs is not None else None
+    wager_detail = C.payout_cohort_filter(C.period_wagers(daily, lo, hi), terms)
+    fee_detail = costs.fees(lo, hi) if costs is not None else None
     if fee_detail is not None:
         fee_detail = C.payout_cohort_filter(fee_detail, terms)
     summary_detail = C.member_commission_summary(wager_detail, fee_detail)
-    details = [(wager_detail, "cm_member_wager_product"), (summary_detail, "cm_commission_summary")]
-    if fee_detail is not None:
-        details.append((fee_detail, "cm_commission_fee"))
-    for detail, label in details:
-        d = detail.withColumns({k: v for k, v in stamp.items() if v is not None}) \
-            .withColumn("usd_rate", C.usd_rate(F.col("currency")))
-        storage.create_table(d, fresh_name(label), fresh_dir(spark, label))
-    return spark.table(name).where(F.col("from_transaction_date") == F.lit(p.period_start))
+    names = []
+    for detail, label in ((wager_detail, "cm_member_wager_product"), (summary_detail, "cm_commission_summary"),
+                          (fee_detail, "cm_commission_fee")):
+        names.append(None if detail is None else fresh_name(label))
+        if detail is not None:
+            stamped = detail.withColumns({"commission_status": F.lit(1), "from_transaction_date": F.lit(lo),
+                                          "to_transaction_date": F.lit(hi), "usd_rate": C.usd_rate(F.col("currency"))})
+            storage.create_table(stamped, names[-1], fresh_dir(spark, label))
+    return CommissionTables(name, (lo, hi), *names)
+
+
+def run_affiliate_commission(spark: SparkSession, root: str, run_date: dt.date = dt.date(2024, 3, 1),
+                             frequency: str = MONTHLY, costs: PaymentCosts | None = None) -> DataFrame:
+    """The commission rows due on ``run_date``, with what earlier periods carry over."""
+    found = commission_run(spark, Tables(spark, root), run_date, frequency, costs)
+    return spark.table(found.commission).where(F.col("from_transaction_date") == F.lit(found.period[0]))
 
 
 def run_retention_purge(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 4, 1),
