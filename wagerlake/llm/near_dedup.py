@@ -172,6 +172,20 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``number`` is in ``wanted``, which may repeat it.
+
+    The numbers are first put into bitmaps. With a bit for each row, Spark can send
+    them to all tasks where a list of numbers would be too large, and no text is
+    shuffled. Beyond its broadcast threshold it shuffles rows by bitmap.
+    """
+    at, bucket = F.bitmap_bit_position("number"), F.bitmap_bucket_number("number")
+    bits = staged(wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(at).alias("bits")), "bitmaps")
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("bucket", bucket).join(bits, "bucket")
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).drop("bucket", "bits"))
+
+
 def _sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """``node`` and ``elements``, the bag as a set, of the ``wanted`` nodes."""
 
@@ -183,8 +197,8 @@ def _sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             if len(known) > KNOWN_WORDS:
                 known.clear()
 
-    texts = rows.select(F.col("number").alias("node"), "text").join(wanted.distinct(), "node", "left_semi")
-    return staged(texts.select("node", elements("text").alias("elements")), "sets")
+    texts = _only(rows.select("number", "text"), wanted.select(F.col("node").alias("number")))
+    return staged(texts.select(F.col("number").alias("node"), elements("text").alias("elements")), "sets")
 
 
 def links_to_hubs(members: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
@@ -273,9 +287,9 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that stay, one of each class, with all their columns."""
     rows = described(docs, id_col, text_col)
-    kept = _classes(rows, similarity).select(F.col("first.number").alias("number")).distinct()
+    kept = _classes(rows, similarity).select(F.col("first.number").alias("number"))
     alone = rows.where("bag is null").select("number")
-    return rows.join(kept.unionByName(alone), "number", "left_semi").select("row.*")
+    return _only(rows, kept.unionByName(alone)).select("row.*")
 
 
 ship(__name__)
