@@ -167,16 +167,18 @@ def affiliate_member_counts(members: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_members")))
 
 
-def previous_settlement(previous: DataFrame, counts: DataFrame, terms: DataFrame) -> DataFrame:
+def previous_settlement(previous: DataFrame, counts: DataFrame | None, terms: DataFrame) -> DataFrame:
     """Carry-over per (affiliate, currency) from the previous period's held rows.
 
     A held row (status 2) carries its rollover when the affiliate's
     registered members reach its minimum. Every (affiliate, currency) row
-    carries, so no balance is lost when an affiliate has several.
+    carries, so no balance is lost when an affiliate has several. Without
+    ``counts``, the number of members is the one stored with the row.
     """
-    return (previous.where(F.col("commission_status") == int(CommissionStatus.THRESHOLD))
-            .select(*PAYOUT_KEY, "rollover_next_month")
-            .join(counts, "affiliate_id", "left")
+    held = previous.where(F.col("commission_status") == int(CommissionStatus.THRESHOLD))
+    if counts is not None:
+        held = held.select(*PAYOUT_KEY, "rollover_next_month").join(counts, "affiliate_id", "left")
+    return (held.select(*PAYOUT_KEY, "rollover_next_month", "total_members")
             .join(terms.select("affiliate_id", "min_active_player"), "affiliate_id", "left")
             .where(F.coalesce("total_members", F.lit(0)) >= F.col("min_active_player"))
             .select(*PAYOUT_KEY, F.col("rollover_next_month").cast(MONEY).alias("previous_settlement")))
@@ -231,7 +233,8 @@ def commission_id(period_start: Column) -> Column:
 
 def period_commission(ledger: DataFrame, terms: DataFrame, counts: DataFrame, period: tuple,
                       frequency: str, cfg: CommissionSettings = CommissionSettings()) -> DataFrame:
-    """Final commission rows of one period from its ledger (``affiliate_ledger_union``)."""
+    """Final commission rows of one period from its ledger (``affiliate_ledger_union``);
+    affiliates without members have none."""
     lo, hi = period
     rate = usd_rate(F.col("currency"), cfg.usd_rates)
     df = net_revenue(ledger.withColumn("usd_rate", rate), cfg)
@@ -239,14 +242,14 @@ def period_commission(ledger: DataFrame, terms: DataFrame, counts: DataFrame, pe
     df = payout_decision(df, cfg)
     if "adjustment_ids" not in df.columns:
         df = df.withColumn("adjustment_ids", F.lit(None).cast("string"))
-    return (df.join(counts, "affiliate_id", "left")
+    return (df.join(counts, "affiliate_id")
             .select(
                 commission_id(F.lit(lo)).alias("id"), "affiliate_id", "login_name",
                 F.lit(frequency).alias("payout_frequency"), "currency", "usd_rate", "adjustment_ids",
                 "other_fee", "expenses", "total_stake", "company_win_loss", "total_adjustment",
                 "previous_settlement", "platform_fee", "net_company_win_loss", "total_amount",
                 "grand_total", "rollover_next_month", "total_members_stake",
-                F.coalesce("total_members", F.lit(0)).cast("int").alias("total_members"),
+                F.col("total_members").cast("int").alias("total_members"),
                 "tier", "commission_status", "payment_status",
                 F.lit(lo).cast("date").alias("from_transaction_date"),
                 F.lit(hi).cast("date").alias("to_transaction_date")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wagerlake.functions.currency import canonical_currency
 from wagerlake.functions.odds import odds_qualify, style_code
-from wagerlake.operators.dedupe import wager_set
+from wagerlake.operators.dedupe import wager_set, wager_set_in_window
 
 MONEY = "decimal(20,6)"
 PROFILES = ("commission", "reward")
@@ -72,15 +72,29 @@ def _pgsoft_source(tables) -> DataFrame:
     return wager_set(tables.get("pgsoft_wager")).where(F.col("player_name").isNotNull())
 
 
+def limited_to(registry: Mapping[str, ProductSpec], lo, hi, kind: str, cutoff_hour: int = 16) -> dict[str, ProductSpec]:
+    """The registry with slot wagers read for business days ``[lo, hi)`` only, before their versions are compared."""
+
+    def slots(tables) -> DataFrame:
+        wagers = wager_set_in_window(tables.get("pgsoft_wager"), lo, hi, kind, cutoff_hour=cutoff_hour)
+        return wagers.where(F.col("player_name").isNotNull())
+
+    return {name: replace(spec, source=slots) if spec.source is _pgsoft_source else spec
+            for name, spec in registry.items()}
+
+
 def saba_source(wagers: DataFrame, cashout: DataFrame | None = None) -> DataFrame:
-    """Sports tickets with their cash-out amounts (0 when there is no cash-out)."""
+    """Sports tickets with their cash-out amounts (0 when there is no cash-out).
+
+    With a cash-out table, each ticket is repeated for each of its cash-outs,
+    and rows that are equal in all columns count once.
+    """
     if cashout is None:
         return wagers.withColumns({"_cashout_buyback": F.lit(0).cast(MONEY),
                                    "_cashout_winlost": F.lit(0).cast(MONEY)})
-    per_ticket = cashout.groupBy("trans_id").agg(
-        F.sum("buyback_amount").alias("_cashout_buyback"),
-        F.sum("winlost_amount").alias("_cashout_winlost"))
-    return (wagers.join(per_ticket, "trans_id", "left")
+    amounts = cashout.select("trans_id", F.col("buyback_amount").alias("_cashout_buyback"),
+                             F.col("winlost_amount").alias("_cashout_winlost"))
+    return (wagers.join(amounts, "trans_id", "left").distinct()
             .withColumns({"_cashout_buyback": F.coalesce("_cashout_buyback", F.lit(0)).cast(MONEY),
                           "_cashout_winlost": F.coalesce("_cashout_winlost", F.lit(0)).cast(MONEY)}))
 

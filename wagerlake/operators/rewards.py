@@ -68,10 +68,11 @@ def bonus_exclusion(totals: DataFrame, bonuses: DataFrame | None, accounts: Data
 
 def member_level_lookup(totals: DataFrame, accounts: DataFrame | None,
                         cfg: RewardSettings = RewardSettings()) -> DataFrame:
-    """VIP level by login and currency; members without one get the default level."""
+    """VIP level by login and currency, of the lowest member id if several accounts
+    have them; members without one get the default level."""
     if accounts is None:
         return totals.withColumn("level", F.lit(cfg.default_level))
-    levels = accounts.groupBy("login_name", "currency").agg(F.max("level").alias("_level"))
+    levels = accounts.groupBy("login_name", "currency").agg(F.min_by("level", "member_id").alias("_level"))
     return (totals.join(levels, ["login_name", "currency"], "left")
             .withColumn("level", F.coalesce("_level", F.lit(cfg.default_level)).cast("int")).drop("_level"))
 

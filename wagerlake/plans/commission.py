@@ -20,7 +20,7 @@ from wagerlake.functions.calendar import payout_calendar
 from wagerlake.operators import commission as C
 from wagerlake.operators import fees as FEES
 from wagerlake.operators.maintenance import open_rows_replace, retention_purge
-from wagerlake.operators.products import rows_for
+from wagerlake.operators.products import PRODUCTS, limited_to, rows_for
 from wagerlake.session import fresh_dir, fresh_name
 from wagerlake.sources import storage
 from wagerlake.sources.tables import Tables
@@ -34,12 +34,12 @@ QUARTER = [(dt.date(2024, 1, 1), dt.date(2024, 2, 1)), (dt.date(2024, 2, 1), dt.
 DAILY_PARTITIONS = ["business_date", "product"]
 
 
-def commission_rows(t: Tables, products=COMMISSION_PRODUCTS) -> DataFrame:
-    return rows_for(products, t)
-
-
-def daily_partials(t: Tables, cfg: CommissionSettings = CommissionSettings(), window=None) -> DataFrame:
-    return C.member_daily_wagers(commission_rows(t), t.members, cfg, window)
+def daily_partials(t: Tables, cfg: CommissionSettings = CommissionSettings(), window=None,
+                   products=COMMISSION_PRODUCTS, registry=PRODUCTS) -> DataFrame:
+    """Commission partials of the products, of all days or of those in ``window``."""
+    if window is not None:
+        registry = limited_to(registry, *window, "commission", cfg.cutoff_hour)
+    return C.member_daily_wagers(rows_for(products, t, registry), t.members, cfg, window)
 
 
 def daily_partials_table(spark: SparkSession, t: Tables, cfg: CommissionSettings = CommissionSettings(),
@@ -72,7 +72,7 @@ class PaymentCosts:
     Deposits, withdrawals and payment adjustments become the members' fee
     rows of each period (by ``created_at``); unclaimed affiliate adjustments
     of any date go into the ledger of the period that is due. Any input may
-    be left out.
+    be left out; without ``reasons``, each payment adjustment holds its own.
     """
 
     def __init__(self, members: DataFrame, methods: DataFrame | None = None,
@@ -94,7 +94,7 @@ class PaymentCosts:
             if self.withdrawals is not None:
                 parts.append(FEES.withdrawal_fees(self.withdrawals, self.methods, self.method_currencies,
                                                   self.members, lo, hi))
-        if self.adjustments is not None and self.reasons is not None:
+        if self.adjustments is not None:
             parts.append(FEES.chargeable_adjustments(self.adjustments, self.reasons, self.members, lo, hi))
         if not parts:
             return None
@@ -186,11 +186,13 @@ def write_period(spark: SparkSession, rows: DataFrame, name: str, period_start:
 
 def run_periods(spark: SparkSession, t: Tables, periods, frequency: str = MONTHLY,
                 cfg: CommissionSettings = CommissionSettings(), name: str | None = None,
-                daily: DataFrame | None = None, costs: PaymentCosts | None = None) -> str:
+                daily: DataFrame | None = None, costs: PaymentCosts | None = None,
+                previous: DataFrame | None = None) -> str:
     """Computes and writes the commission rows of ``periods`` in order; returns the table.
 
     With ``name``, an existing table is continued: the first period carries over from
-    the stored rows of the period that ends where it starts, if there are any. With
+    the stored rows of the period that ends where it starts, if there are any, and else
+    from ``previous``, commission rows that are kept elsewhere. With
     ``costs``, each period carries its members' fees, and the last (due) period the
     open affiliate adjustments."""
     terms = C.affiliate_terms(t.affiliate_account, frequency, cfg)
@@ -198,14 +200,13 @@ def run_periods(spark: SparkSession, t: Tables, periods, frequency: str = MONTHL
     if daily is None:
         daily = spark.table(daily_partials_table(spark, t, cfg))
     name = name or fresh_name("cm_commission")
-    previous = None
     if spark.catalog.tableExists(name):
         stored = spark.table(name).where(F.col("to_transaction_date") == F.lit(periods[0][0]))
-        previous = None if stored.isEmpty() else stored
+        previous = previous if stored.isEmpty() else stored
     for lo, hi in periods:
         fees = costs.fees(lo, hi) if costs is not None else None
         totals = period_totals(daily, terms, (lo, hi), cfg, fees=fees)
-        carried = C.previous_settlement(previous, counts, terms) if previous is not None else None
+        carried = C.previous_settlement(previous, None, terms) if previous is not None else None
         due = (lo, hi) == tuple(periods[-1])
         adjustments = costs.ledger_adjustments(cfg) if costs is not None and due else None
         if adjustments is not None:
@@ -266,7 +267,13 @@ def commission_run(spark: SparkSession, t: Tables, run_date: dt.date, frequency:
         missing = [i for i, (lo, _) in enumerate(periods) if lo not in stored]
         periods = periods[min([*missing, len(periods) - 1]):]
     name = run_periods(spark, t, periods, frequency, daily=daily, costs=costs, name=name)
-    lo, hi = periods[-1]
+    return write_details(spark, t, name, daily, periods[-1], frequency, costs)
+
+
+def write_details(spark: SparkSession, t: Tables, name: str, daily: DataFrame, period: tuple, frequency: str,
+                  costs: PaymentCosts | None) -> CommissionTables:
+    """Writes the wager, summary and fee details of a period whose commission rows are in ``name``."""
+    lo, hi = period
     terms = C.affiliate_terms(t.affiliate_account, frequency)
     wager_detail = C.payout_cohort_filter(C.period_wagers(daily, lo, hi), terms)
     fee_detail = costs.fees(lo, hi) if costs is not None else None
@@ -291,6 +298,38 @@ def run_affiliate_commission(spark: SparkSession, root: str, run_date: dt.date =
     return spark.table(found.commission).where(F.col("from_transaction_date") == F.lit(found.period[0]))
 
 
+def stored_costs(t: Tables) -> PaymentCosts:
+    """Payment costs and affiliate adjustments as the ledger of entries holds them."""
+    def entries(kind: str) -> DataFrame:
+        return t.ledger_entry.where(F.col("kind") == kind)
+
+    return PaymentCosts(
+        t.members, t.payment_method, t.payment_method.select(F.col("id").alias("payment_method_id"), F.inline("currencies")),
+        deposits=t.deposit, withdrawals=entries("withdrawal").withColumnRenamed("amount", "withdrawal_amount"),
+        adjustments=entries("member_adjustment"), affiliate_adjustments=entries("affiliate_adjustment").where("NOT claimed"))
+
+
+def run_affiliate_commission_with_fees(spark: SparkSession, root: str, period: tuple = JANUARY,
+                                       name: str | None = None) -> DataFrame:
+    """A month's commission with payment costs, open affiliate adjustments, and the carry-over of stored
+    commission entries. Detail tables are written, and the adjustments linked to their commission rows.
+    With ``name``, a rerun keeps that table's approved rows."""
+    t = Tables(spark, root)
+    costs = stored_costs(t)
+    before = t.ledger_entry.where((F.col("kind") == "commission") & (F.col("period.period_end") == F.lit(period[0]))
+                                  & (F.col("period.period_start") == F.add_months(F.lit(period[0]), -1))).select(
+        *C.PAYOUT_KEY, F.col("amount").alias("rollover_next_month"), F.col("status").alias("commission_status"), "period.total_members")
+    daily = storage.stage(daily_partials(t, window=period), fresh_dir(spark, "period-partials"))
+    name = run_periods(spark, t, [period], daily=daily, costs=costs, name=name, previous=before)
+    write_details(spark, t, name, daily, period, MONTHLY, costs)
+    rows = spark.table(name).where(F.col("from_transaction_date") == F.lit(period[0]))
+    linked = FEES.adjustment_backlink(costs.affiliate_adjustments.withColumn("commission_id", F.col("commission_id").cast("string")), rows)
+    storage.create_table(linked, fresh_name("cm_affiliate_adjustment"), fresh_dir(spark, "linked-adjustments"))
+    return rows.select(*C.PAYOUT_KEY, "usd_rate", "total_stake", "company_win_loss", "expenses", "other_fee",
+                       "total_members_stake", "total_adjustment", "previous_settlement", "platform_fee", "net_company_win_loss",
+                       "total_amount", "grand_total", "rollover_next_month", "commission_status", "payment_status")
+
+
 def run_retention_purge(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 4, 1),
                         end: dt.date = dt.date(2024, 4, 30)) -> DataFrame:
     """Daily runs from ``start`` to ``end``: each 1st drops the partials three months back."""

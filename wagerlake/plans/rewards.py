@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from wagerlake.config import LedgerStatus, RewardSettings
 from wagerlake.functions import money as M
-from wagerlake.functions.days import utc_day
+from wagerlake.functions.days import ts_window, utc_day
 from wagerlake.operators import rewards as R
 from wagerlake.operators.dedupe import dedupe_keep_first, wager_set
 from wagerlake.operators.maintenance import open_rows_replace
 from wagerlake.operators.members import member_keys
-from wagerlake.operators.products import rows_for
+from wagerlake.operators.products import PRODUCTS, limited_to, rows_for
 from wagerlake.session import fresh_dir, fresh_name
 from wagerlake.sources import storage
 from wagerlake.sources.tables import Tables
@@ -63,8 +63,15 @@ VIP = Ledger("daily_vip", "vip_date", ["eligible_stake_amount"], "eligible_stake
              lambda totals, t: totals)
 
 
-def eligible_totals(t: Tables, day_col: str = "reward_date", cfg: RewardSettings = RewardSettings()) -> DataFrame:
-    return R.eligible_stake_totals(rows_for(REWARD_PRODUCTS, t), t.members, cfg=cfg, day_col=day_col)
+def eligible_totals(t: Tables, day_col: str = "reward_date", cfg: RewardSettings = RewardSettings(),
+                    days: tuple | None = None, products=REWARD_PRODUCTS, registry=PRODUCTS) -> DataFrame:
+    """Eligible stake of the products, on all reward days or on those in ``days``, a half-open range."""
+    if days is not None:
+        registry = limited_to(registry, *days, "reward", cfg.cutoff_hour)
+    rows = rows_for(products, t, registry)
+    if days is not None:
+        rows = rows.where(ts_window(F.col("bet_time"), *days, "reward", cfg.cutoff_hour))
+    return R.eligible_stake_totals(rows, t.members, registry, cfg, day_col)
 
 
 def create_ledger(spark: SparkSession, ledger: Ledger, like: DataFrame, name: str | None = None) -> str:
@@ -75,21 +82,55 @@ def create_ledger(spark: SparkSession, ledger: Ledger, like: DataFrame, name: st
 
 def run_ledger(spark: SparkSession, t: Tables, ledger: Ledger, name: str | None = None) -> str:
     """One ledger run over the whole span; creates the ledger table when needed."""
-    totals = eligible_totals(t, ledger.day_col)
-    fresh = ledger.build(totals, t)
-    if name is None:
-        name = create_ledger(spark, ledger, R.ledger_rows(fresh, ledger.day_col, fresh.columns[4:]))
+    return write_ledger(spark, ledger, ledger.build(eligible_totals(t, ledger.day_col), t), name)
+
+
+def write_ledger(spark: SparkSession, ledger: Ledger, fresh: DataFrame, name: str | None = None,
+                 products=REWARD_PRODUCTS, days: tuple | None = None) -> str:
+    """Replaces a ledger's open rows of the products by ``fresh`` less what has been claimed, on all
+    reward days or on those in ``days``; returns the table, which is created if it doesn't exist."""
+    if name is None or not spark.catalog.tableExists(name):
+        name = create_ledger(spark, ledger, R.ledger_rows(fresh, ledger.day_col, fresh.columns[4:]), name)
     stored = spark.table(name)
+    if days is not None:
+        stored = stored.where((F.col(ledger.day_col) >= F.lit(days[0])) & (F.col(ledger.day_col) < F.lit(days[1])))
     netted = R.claimed_netting(fresh, stored, ledger.keys, ledger.measures, ledger.nonzero)
     new = R.ledger_rows(netted, ledger.day_col, [c for c in fresh.columns if c not in ledger.keys])
-    nxt = open_rows_replace(stored, new, scope=F.col("product").isin(*REWARD_PRODUCTS),
+    nxt = open_rows_replace(stored, new, scope=F.col("product").isin(*products),
                             is_open=F.col("status") == int(LedgerStatus.OPEN))
     staged = storage.stage(nxt, fresh_dir(spark, f"{name}-run"))
     storage.replace_scope(staged, name, [ledger.day_col, "product"],
-                          in_scope=lambda spec: spec["product"] in REWARD_PRODUCTS)
+                          in_scope=lambda spec: spec["product"] in products and (
+                              days is None or str(days[0]) <= spec[ledger.day_col] < str(days[1])))
     return name
 
 
+def settle_day(spark: SparkSession, t: Tables, day: dt.date, ledgers: dict[str, str] | None = None,
+               products=REWARD_PRODUCTS, registry=PRODUCTS, cfg: RewardSettings = RewardSettings()) -> tuple[DataFrame, dict[str, str]]:
+    """The rewards of one day, and the names of the three ledgers that hold them, by label.
+
+    Levels and bonuses come from the members' reward accounts. ``ledgers`` are
+    tables to continue; only rows of the day and the products are touched.
+    """
+    days, accounts = (day, day + dt.timedelta(days=1)), t.reward_member_account
+    bonuses = accounts.select("member_id", F.explode("bonuses.product_code").alias("product_code"))
+    totals = eligible_totals(t, cfg=cfg, days=days, products=products, registry=registry).where("eligible_stake_amount != 0")
+    rows = R.rebate_rows(R.bonus_exclusion(totals, bonuses, accounts), t.product_rebate_ratio, accounts, cfg)
+    rows = storage.stage(R.point_rows(rows, cfg.point_divisors).select(
+        *R.REWARD_KEY, "reward_date", "eligible_stake_amount", "level", "rebate_ratio", "rebate_amt", "reward_point"),
+        fresh_dir(spark, "reward-day"))
+    names = {}
+    for ledger, columns in ((REBATE, ["eligible_stake_amount", "rebate_ratio", "rebate_amt"]), (REWARD, REWARD.measures), (VIP, VIP.measures)):
+        fresh = rows.select(*R.REWARD_KEY, F.col("reward_date").alias(ledger.day_col), *columns)
+        names[ledger.label] = write_ledger(spark, ledger, fresh, (ledgers or {}).get(ledger.label), products, days)
+    return rows, names
+
+
+def run_reward_day(spark: SparkSession, root: str, day: dt.date = dt.date(2024, 2, 15)) -> DataFrame:
+    """Rebate, points and VIP turnover of one reward day, at members' levels and without bonus takers."""
+    return settle_day(spark, Tables(spark, root), day)[0]
+
+
 def run_eligible_stake_totals(spark: SparkSession, root: str) -> DataFrame:
     return eligible_totals(Tables(spark, root))
 

@@ -140,5 +140,10 @@ def replace_scope(df: DataFrame, name: str, partition_cols: list[str], in_scope)
                for r in df.select(*partition_cols).distinct().collect()}
     drop_partitions(spark, name, keep=lambda spec: not in_scope(spec)
                     or tuple(spec[c] for c in partition_cols) in present)
-    (rebalanced(df.select(*table_columns(spark, name)), partition_cols).write
-     .option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True))
+    key = "spark.sql.sources.partitionOverwriteMode"  # insertInto takes it from the session only
+    mode = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        rebalanced(df.select(*table_columns(spark, name)), partition_cols).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, mode)
