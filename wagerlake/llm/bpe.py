@@ -24,13 +24,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.llm.files import hold_batches, ship
+from wagerlake.llm.files import free_memory, hold_batches, ship
 
 #: The split pattern of the rank files: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of text whose new words are merged together, and words kept from one such piece to the next.
-PIECE_CHARS, KNOWN_WORDS = 500_000, 300_000
+PIECE_CHARS, KNOWN_WORDS = 250_000, 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -141,6 +141,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", patte
         merges, known = Merges(ranks.value), {}
         for texts in batches:
             yield pd.Series(list(encode(texts.fillna(""), merges, pattern, known)), dtype=object)
+        del merges, known
+        free_memory()
 
     return docs.withColumn("token_ids", ids(F.col(text_col)))
 

@@ -7,10 +7,12 @@ files that its returned rows name are ever read.
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import uuid
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,15 @@ def hold_batches(spark: SparkSession, rows: int = 500) -> None:
     spark.conf.set(key, min(int(spark.conf.get(key)), rows))
 
 
+def free_memory() -> None:
+    """Gives memory that is no longer used back to the system. Spark keeps Python workers, and what they
+    hold, for later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim is not None:
+        trim(0)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so that later steps don't repeat its work."""
     path = fresh_dir(df.sparkSession, name)

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagerlake.llm.files import hold_batches, ship, staged
+from wagerlake.llm.files import free_memory, hold_batches, ship, staged
 
 #: Words of a shingle, bands of a signature and places of a band. At a similarity of 0.8, texts miss
 #: each other in all bands with a chance of 1 in 2800.
@@ -146,6 +146,8 @@ def described(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         known = Known()
         for texts in batches:
             yield _described(texts, known)
+        known.clear()
+        free_memory()
 
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     return staged(rows.select("row", F.monotonically_increasing_id().alias("number"), describe("text").alias("of"))
@@ -196,6 +198,8 @@ def _sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pd.Series([_elements(text, known) for text in some], dtype=object)
             if len(known) > KNOWN_WORDS:
                 known.clear()
+        known.clear()
+        free_memory()
 
     texts = _only(rows.select("number", "text"), wanted.select(F.col("node").alias("number")))
     return staged(texts.select(F.col("number").alias("node"), elements("text").alias("elements")), "sets")
