@@ -30,7 +30,7 @@ from wagerlake.llm.files import free_memory, hold_batches, ship
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of text whose new words are merged together, and words kept from one such piece to the next.
-PIECE_CHARS, KNOWN_WORDS = 250_000, 150_000
+PIECE_CHARS, KNOWN_WORDS = 250_000, 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
