@@ -141,6 +141,17 @@ def test_mix_takes_what_it_says(spark):
     assert written == Counter({r.doc_id: r.taken for r in got if r.taken})
 
 
+def test_small_sources_reach_their_targets_beside_a_large_one(spark):
+    large = spark.range(45_000).select("id", F.repeat(F.lit("word "), 100).alias("text"), F.lit("large").alias("source"))
+    small = spark.createDataFrame([(-i, "one two three", f"small{i % 3}") for i in range(1, 13)] + [(-99, "a b c d e", "tiny")],
+                                  large.schema)
+    mixed = mixing.mix(large.union(small), (5, 2, 1), id_col="id")
+    got = mixed.groupBy("source", "source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert {r.source: r.source_size for r in got} == {"large": 4_500_000, "small0": 12, "small1": 12, "small2": 12, "tiny": 5}
+    assert all(abs(r.taken - r.target) <= 1 for r in got)
+    assert mixed.where("taken > 2 * size").count() == 0
+
+
 @pytest.mark.parametrize("rows", [1, 2, 5, 41, 1000])
 def test_places_are_a_permutation(spark, rows):
     got = spark.range(rows).select(sharding.permuted(F.col("id"), rows, seed=3).alias("p")).collect()

@@ -3,10 +3,13 @@
 The mix has a given number of words. Sources share it by weight, but none
 gives more than a set multiple of what it has; what is over goes to the others.
 The Sainte-Laguë method (highest quotients of 1, 3, 5, ...) turns these targets
-into whole numbers of equal blocks, first for the sources and then for the
-shards of each source. Within a shard the documents lie in a seeded order on a
-circle, and its blocks are taken one after the other from a seeded start, so
-nearly all documents are taken whole, once or more often.
+into whole numbers of equal blocks. A block is one word, so a source gets its
+target however small it is beside the others. The documents of a source lie in
+a seeded order on a circle, and its blocks are taken one after the other from a
+seeded start, so nearly all documents are taken whole, once or more often.
+
+A circle is made of shards, so that no task orders a whole source. Only totals
+by source are held by the driver.
 
 Defined results: a null text and one of white space have no words and are never
 taken; rows without a source form a source of their own, the last one; repeated
@@ -18,7 +21,6 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,11 +29,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
-#: Documents of a shard, shards at most, and pairs of source and shard at most, whose sizes the driver holds.
-SHARD_ROWS, MAX_SHARDS, MAX_CELLS = 20_000, 4096, 1_000_000
-
-#: Blocks of the whole mix, if it has that many words.
-BLOCKS = 1_000_000
+#: Documents of a source that one shard of its circle holds, on average at most.
+SHARD_ROWS = 1000
 
 
 def targets(sizes: dict, weights: Sequence[float], share: float, most: float) -> dict:
@@ -81,42 +80,38 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: flo
         id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """The input's columns with ``size`` (words), ``source_size``, ``target`` (both of the source),
     ``taken`` (words the mix takes, repeats counted) and ``first_word`` (where a part begins)."""
-    shards = min(max(1, -(-docs.count() // SHARD_ROWS)), MAX_SHARDS)
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = docs.withColumns({"size": size, "mix_order": F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))})
-    rows = rows.withColumn("mix_shard", F.pmod("mix_order", F.lit(shards)).cast("int"))
-
-    cells = (rows.groupBy(F.col(source_col).alias("source"), "mix_shard").agg(F.sum("size").alias("n"))
-             .limit(MAX_CELLS + 1).collect())
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"there are more than {MAX_CELLS} pairs of source and shard; group the sources first")
-    by_source: dict = defaultdict(dict)
-    for cell in cells:
-        by_source[cell["source"]][cell["mix_shard"]] = cell["n"]
-    sizes = {s: sum(found.values()) for s, found in by_source.items()}
+    found = docs.groupBy(F.col(source_col).alias("source")).agg(F.count("*").alias("n"), F.sum(size).alias("words")).collect()
+    sizes = {r["source"]: r["words"] for r in found}
     target = targets(sizes, weights, share, most)
-    block = max(1, int(sum(target.values()) / BLOCKS))
-    blocks = apportion(target, round(sum(target.values()) / block))
-    plan = []
-    for s, found in by_source.items():
-        found = dict(sorted(found.items()))
-        for shard, quota in apportion(found, blocks[s]).items():
-            run = min(quota * block, math.floor(most * found[shard]))
-            plan.append((s, shard, sizes[s], target[s], found[shard], run))
-    kind = rows.schema[source_col].dataType.simpleString()
+    run = apportion(target, round(sum(target.values())))
+    plan = [(s, i, -(-r["n"] // SHARD_ROWS), sizes[s], target[s], min(run[s], math.floor(most * sizes[s])))
+            for i, r in enumerate(found) for s in [r["source"]]]
+    kind = docs.schema[source_col].dataType.simpleString()
     plan = docs.sparkSession.createDataFrame(
-        plan, f"mix_source {kind}, mix_of int, source_size long, target double, mix_circle long, mix_run long")
-
-    row = Window.partitionBy(source_col, "mix_shard").orderBy("mix_order", id_col, "size")
+        plan, f"mix_source {kind}, mix_key int, mix_shards int, source_size long, target double, mix_run long")
+
+    rows = (docs.withColumns({"size": size, "mix_order": F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))})
+            .drop("source_size", "target")
+            .join(F.broadcast(plan), F.col(source_col).eqNullSafe(F.col("mix_source")))
+            .withColumn("mix_shard", F.pmod("mix_order", "mix_shards")))
+    shard = ["mix_key", "mix_shard"]
+    # where each shard begins on its source's circle, and each document in its shard
+    shards = rows.groupBy(*shard).agg(F.sum("size").alias("mix_words"))
+    so_far = Window.partitionBy("mix_key").orderBy("mix_shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shards = shards.select(*shard, (F.sum("mix_words").over(so_far) - F.col("mix_words")).alias("mix_before"))
+    row = Window.partitionBy(*shard).orderBy("mix_order", id_col, "size")
     start = F.sum("size").over(row.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
-    placed = (rows.withColumn("mix_start", start).drop("source_size", "target")
-              .join(plan, F.col(source_col).eqNullSafe(F.col("mix_source")) & (F.col("mix_shard") == F.col("mix_of"))))
-    begin = F.pmod(F.xxhash64(F.lit(seed), F.lit("start"), "mix_source", "mix_shard"), F.greatest("mix_circle", F.lit(1)))
-    at = [F.col("mix_start"), F.col("size"), F.greatest("mix_circle", F.lit(1))]
+    placed = (rows.withColumn("mix_start", start).join(shards, shard)
+              .withColumn("mix_start", F.col("mix_start") + F.col("mix_before")))
+
+    circle = F.greatest("source_size", F.lit(1))
+    begin = F.pmod(F.xxhash64(F.lit(seed), F.lit("start"), "mix_source"), circle)
+    at = [F.col("mix_start"), F.col("size"), circle]
     taken = _words_before(begin + F.col("mix_run"), *at) - _words_before(begin, *at)
     inside = (begin >= F.col("mix_start")) & (begin < F.col("mix_start") + F.col("size"))
     return (placed.withColumns({"taken": taken.cast("long"), "first_word": F.when(inside, begin - F.col("mix_start")).otherwise(0)})
-            .drop("mix_order", "mix_shard", "mix_start", "mix_source", "mix_of", "mix_circle", "mix_run"))
+            .drop("mix_order", "mix_source", "mix_shards", "mix_run", "mix_start", "mix_before", *shard))
 
 
 def written_out(mixed: DataFrame, text_col: str = "text") -> DataFrame:
