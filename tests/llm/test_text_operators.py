@@ -152,6 +152,13 @@ def test_small_sources_reach_their_targets_beside_a_large_one(spark):
     assert mixed.where("taken > 2 * size").count() == 0
 
 
+def test_more_than_a_million_sources(spark):
+    rows = spark.range(1_000_100).select("id", F.lit("one two").alias("text"), F.col("id").cast("string").alias("source"))
+    got = mixing.mix(rows, (5, 2, 1), id_col="id").agg(F.count("*"), F.sum("taken"), F.max(F.abs(F.col("taken") - F.col("target"))))
+    count, taken, off = got.first()
+    assert count == 1_000_100 and taken == 3_000_300 and off <= 1
+
+
 @pytest.mark.parametrize("rows", [1, 2, 5, 41, 1000])
 def test_places_are_a_permutation(spark, rows):
     got = spark.range(rows).select(sharding.permuted(F.col("id"), rows, seed=3).alias("p")).collect()
