@@ -19,10 +19,11 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without text in any language, and fills in languages that aren't given."""
+    """Drops documents without a letter, and fills in languages that aren't given, if any could be learned."""
     found = language.identify(docs, language.train(docs))
-    return (found.where(F.col("lang_pred") != language.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    known = F.nullif("lang_pred", F.lit(language.UNKNOWN))
+    return (found.where(known.isNotNull() | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", known)).select(*docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

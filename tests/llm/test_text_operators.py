@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wagerlake.llm import exact_dedup, language, mixing, near_dedup, sharding
 
 DOCS = "doc_id long, text string, source string, keep_id string"
@@ -201,3 +202,10 @@ def test_languages_of_held_out_texts(spark):
 def test_training_leaves_out_labels_with_few_texts(spark):
     rows = [(i, sentence("en", i), "en") for i in range(20)] + [(90, sentence("fr", 1), "fr"), (91, "no label", None)]
     assert language.train(docs(spark, rows), label_col="source").languages == ["en"]
+
+
+def test_documents_stay_if_no_language_can_be_learned(spark):
+    rows = [(1, "a text", None), (2, "été", None), (3, None, None), (4, "12 !", None), (5, "", None)]
+    table = docs(spark, rows).withColumn("lang", F.lit(None).cast("string"))
+    got = corpus_pipeline.identify_language(spark, table, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in got) == [(1, "a text", None), (2, "été", None)]
