@@ -204,6 +204,27 @@ def test_training_leaves_out_labels_with_few_texts(spark):
     assert language.train(docs(spark, rows), label_col="source").languages == ["en"]
 
 
+def test_copies_of_a_text_are_one_text_to_learn_from(spark):
+    # a label of 6 texts, each 5,000 times, and one with a text that has 3,000 copies beside 20 others
+    few = spark.createDataFrame([(sentence("fr", i), "fr") for i in range(6)], "text string, lang string").crossJoin(spark.range(5000))
+    one = spark.createDataFrame([(sentence("de", 0), "de")], "text string, lang string").crossJoin(spark.range(3000))
+    rest = spark.createDataFrame([(sentence("de", i), "de", 0) for i in range(1, 21)], few.schema)
+    table = few.union(one).union(rest)
+    assert language.train(table).languages == ["de", "fr"]
+    got = language.sample(table)
+    assert Counter(label for _, label in got) == {"fr": 6, "de": 21} and len(set(got)) == 27
+
+
+def test_long_texts_are_learned_from(spark):
+    rows = [(i, sentence(lang, i, 3000), lang) for i in range(12) for lang in ("en", "fr")]
+    assert language.train(docs(spark, rows), label_col="source", longest=5000).languages == ["en", "fr"]
+
+
+def test_every_label_with_enough_texts_is_learned(spark):
+    rows = [(i, sentence("en", i, 4), f"label{i % 210:03}") for i in range(210 * 6)]
+    assert len(language.train(docs(spark, rows), label_col="source").languages) == 210
+
+
 def test_documents_stay_if_no_language_can_be_learned(spark):
     rows = [(1, "a text", None), (2, "été", None), (3, None, None), (4, "12 !", None), (5, "", None)]
     table = docs(spark, rows).withColumn("lang", F.lit(None).cast("string"))

@@ -15,9 +15,10 @@ N-grams are hashed to a fixed number of columns. Texts are lower-cased, and
 every run of characters that aren't letters counts as one space.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0.
-Training takes a bounded sample, the rows with the smallest hashes, of each
-label; labels that are null, or on too few texts to learn from, aren't learned.
-If no label is left, every text is ``und``.
+Training takes a bounded sample, the different texts with the smallest hashes,
+of each label, and of long texts the beginning; labels that are null, or on too
+few different texts to learn from, aren't learned. If no label is left, every
+text is ``und``. A model holds 256 KB for each language.
 """
 
 from __future__ import annotations
@@ -80,24 +81,27 @@ class Model:
         return np.concatenate([presence(texts[i:i + at_once]) @ self.weights for i in range(0, len(texts), at_once)])
 
 
-def fit(texts: list[str], labels: list[str], landmarks: int = 200, ridge: float = 1e-2) -> Model:
+def fit(texts: list[str], labels: list[str], landmarks: int = 200, ridge: float = 1e-2, at_once: int = 32) -> Model:
     """Kernel ridge regression, one language against the rest. The texts are in random order; the first ones
     of each label serve as landmarks."""
     languages = sorted(set(labels))
     if not languages:
         return Model([], np.zeros((COLUMNS, 0), np.float32))
-    grams, label = presence(texts), np.array(labels)
-    chosen = np.concatenate([np.flatnonzero(label == name)[:max(1, landmarks // len(languages))] for name in languages])
-    marks = grams[chosen]
+    index, sizes = np.unique(np.array(labels), return_inverse=True, return_counts=True)[1:]
+    chosen = np.concatenate([np.flatnonzero(index == i)[:max(1, landmarks // len(languages))] for i in range(len(languages))])
+    marks = presence([texts[i] for i in chosen])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     basis = vectors[:, kept] * values[kept] ** -0.5
-    features = (grams @ marks.T).astype(np.float64) @ basis
-    wanted = np.where(label[:, None] == np.array(languages), 1.0, -1.0)
+    alike = [presence(texts[i:i + at_once]) @ marks.T for i in range(0, len(texts), at_once)]
+    features = np.concatenate(alike).astype(np.float64) @ basis
     # rare languages weigh as much as common ones
-    weight = (1 / np.array([(label == name).sum() for name in labels]))[:, None] / len(languages)
-    solved = np.linalg.solve(features.T @ (weight * features) + ridge / 10 * np.eye(features.shape[1]),
-                             features.T @ (weight * wanted))
+    weighted = features / (sizes[index] * len(languages))[:, None]
+    by_language = np.zeros((len(languages), features.shape[1]))
+    np.add.at(by_language, index, weighted)
+    # wanted is 1 for a text's own language and -1 for the others
+    solved = np.linalg.solve(features.T @ weighted + ridge / 10 * np.eye(features.shape[1]),
+                             (2 * by_language - by_language.sum(axis=0)).T)
     return Model(languages, (marks.T.astype(np.float64) @ (basis @ solved)).astype(np.float32))
 
 
@@ -106,24 +110,32 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", per_label: int = 300,
-          least: int = 5, max_labels: int = 200, longest: int = 20_000) -> Model:
-    """Fits a model on at most ``per_label`` texts of each of at most ``max_labels`` labels, the most frequent
-    ones. Texts longer than ``longest`` characters aren't sampled, so the sample's size is bounded."""
-    rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}") & (F.length(text_col) <= longest)
-                          ).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-    counts = rows.groupBy("label").count().where(F.col("count") >= least).orderBy(F.desc("count"), "label").limit(max_labels)
-    share = {r["label"]: min(1.0, 3 * per_label / r["count"]) for r in counts.collect()}
-    if not share:
-        return fit([], [])
-    # a row's hash decides whether it is a candidate; the smallest hashes of each label are taken
-    of = F.element_at(F.create_map(*[F.lit(x) for kv in share.items() for x in kv]), F.col("label"))
-    row_hash = F.xxhash64("text")
-    candidates = (rows.where(F.col("label").isin(list(share))).withColumn("hash", row_hash)
-                  .where(F.pmod("hash", F.lit(1_000_003)) < of * 1_000_003))
+def sample(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", per_label: int = 300,
+           least: int = 5, most: int = 60_000, longest: int = 20_000) -> list[tuple[str, str]]:
+    """Different texts with their labels, in random order: at most ``per_label`` of each label that has ``least``,
+    and fewer of each if all labels together would have more than ``most``. Texts are cut to ``longest`` characters,
+    so the sample's size is bounded."""
+    rows = (labelled.select(F.substring(text_col, 1, longest).alias("text"), F.col(label_col).alias("label"))
+            .where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text")))
+    counts = rows.select("label", "hash").distinct().groupBy("label").count().where(F.col("count") >= least).collect()
+    if not counts:
+        return []
+    per_label = min(per_label, max(least, most // len(counts)))
+    # a text's hash decides whether it is a candidate; the smallest hashes of each label are taken
+    below = labelled.sparkSession.createDataFrame(
+        [(r["label"], min(1.0, 3 * per_label / r["count"]) * 1_000_003) for r in counts],
+        f"label {rows.schema['label'].dataType.simpleString()}, below double")
+    candidates = (rows.join(F.broadcast(below), "label").where(F.pmod("hash", F.lit(1_000_003)) < F.col("below"))
+                  .dropDuplicates(["label", "hash"]))
     nth = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
-    sample = candidates.withColumn("nth", nth).where(F.col("nth") <= per_label).orderBy("hash").collect()
-    return fit([r["text"] for r in sample], [r["label"] for r in sample])
+    taken = candidates.withColumn("nth", nth).where(F.col("nth") <= per_label).orderBy("hash", "label")
+    return [(r["text"], r["label"]) for r in taken.select("text", "label").collect()]
+
+
+def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", **bounds: int) -> Model:
+    """Fits a model on a sample of the labelled texts; ``bounds`` are those of ``sample``."""
+    found = sample(labelled, text_col, label_col, **bounds)
+    return fit([text for text, _ in found], [label for _, label in found])
 
 
 def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
