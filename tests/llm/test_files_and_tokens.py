@@ -3,6 +3,7 @@
 import array
 import hashlib
 import os
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wagerlake.llm import bpe, neighbours, records, token_counts, warc
+from wagerlake.llm import bpe, neighbours, queries, records, token_counts, warc
 from wagerlake.session import fresh_dir
 
 TEXTS = ["", None, "a", "  two  spaces ", "The cat's 12 hats, isn't it?", "été́ x y", "line\r\nline\n\n\n end  ", "aaaa" * 3000,
@@ -93,9 +94,12 @@ def test_archives_keep_equal_payloads_once(spark):
     assert warc.read_archives(warc.write_archives(pages.where("false"))).count() == 0
 
 
+SOURCES = "doc_id long, source string, lang string, text string"
+
+
 def test_totals_follow_inserts_revisions_and_deletions(spark, ranks_path):
     def counted(rows):
-        return token_counts.count_tokens(spark.createDataFrame(rows, "doc_id long, source string, lang string, text string"), ranks_path)
+        return token_counts.count_tokens(spark.createDataFrame(rows, SOURCES), ranks_path)
 
     def current():
         return {(r.source, r.lang): (r.documents, r.tokens) for r in store.current().collect()}
@@ -115,6 +119,45 @@ def test_totals_follow_inserts_revisions_and_deletions(spark, ranks_path):
         assert current() == {("b", "en"): (1, 3)}
 
 
+def test_a_batch_repeated_after_later_ones_changes_nothing(spark, ranks_path):
+    def counted(text):
+        return token_counts.count_tokens(spark.createDataFrame([(1, "a", "en", text)], SOURCES), ranks_path)
+
+    store = token_counts.TokenTotals(spark, fresh_dir(spark, "totals"))
+    store.insert(counted("one two"), "b1")
+    store.revise(counted("one two three"), "b2")
+    store.delete(spark.createDataFrame([(1,)], "doc_id long"), "b3")
+    store.revise(counted("one two three"), "b2")
+    assert store.current().count() == 0
+
+
+def test_an_interrupted_batch_counts_once_it_is_repeated(spark, ranks_path, monkeypatch):
+    def counted(text):
+        return token_counts.count_tokens(spark.createDataFrame([(1, "a", "en", text)], SOURCES), ranks_path)
+
+    def held():
+        return [(r.documents, r.tokens) for r in store.current().collect()]
+
+    store = token_counts.TokenTotals(spark, fresh_dir(spark, "totals"))
+    store.insert(counted("one two"), "b1")
+    mark = store._mark
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_mark", lambda batch, done: None if done else mark(batch, done))
+        store.revise(counted("one two three"), "b2")
+    assert held() == [(1, 2)]
+    store.revise(counted("one"), "b3")
+    assert held() == [(1, 1)]
+    store.revise(counted("one two three"), "b2")
+    assert held() == [(1, 3)]
+
+
+def test_totals_of_a_folder_are_those_of_its_documents(spark, data_dir, ranks_path):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    want = token_counts.count_tokens(docs, ranks_path).groupBy(*token_counts.GROUP).agg(F.count("*"), F.sum("tokens"))
+    got = queries.token_totals(spark, data_dir).select(*token_counts.GROUP, "documents", "tokens")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
 def test_nearest_equal_a_search_of_all_pairs(spark):
     draw = np.random.default_rng(1)
     vectors = {i: draw.normal(size=12) * (100 if i % 7 == 0 else 1) for i in range(400)}

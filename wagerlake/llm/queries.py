@@ -63,10 +63,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, from a new store with one batch."""
+    """Documents and tokens by source, language and tokenizer version, from a new store that follows the documents:
+    a hundredth comes with half its text and is revised, another is deleted and comes again."""
+    docs, ranks = _table(spark, folder, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(100))
+    half = F.substring("text", F.lit(1), F.floor(F.length("text") / 2).cast("int"))
     totals = token_counts.TokenTotals(spark, fresh_dir(spark, "token-totals"))
-    counted = token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
-    totals.insert(counted, "documents")
+    totals.insert(token_counts.count_tokens(docs.withColumn("text", F.when(part == 0, half).otherwise(F.col("text"))), ranks),
+                  "documents")
+    totals.revise(token_counts.count_tokens(docs.where(part == 0), ranks), "revised")
+    totals.delete(docs.where(part == 1), "deleted")
+    totals.insert(token_counts.count_tokens(docs.where(part == 1), ranks), "restored")
     return totals.current()
 
 

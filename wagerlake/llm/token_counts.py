@@ -2,14 +2,16 @@
 
 Totals are sums, so they can follow the corpus without a recount: a new document
 adds its tokens, a deleted one takes them away, and a revised one does both. A
-store in the shared folder holds two tables, each partitioned by batch:
+store in the shared folder holds three tables, the first two partitioned by batch:
 
 - ``changes``: the signed changes of a batch, one row per document and group;
-- ``totals``: the same, summed by source, language and tokenizer version.
+- ``totals``: the same, summed by source, language and tokenizer version;
+- ``log``: when a batch is begun and when it is done, a row each.
 
-A batch has a name. Applying it again replaces its own partitions with the same
-rows, so a repeated or interrupted commit counts once. What the corpus holds now
-is the sum over all batches.
+A batch has a name. Applying it again changes nothing once it is done, whatever
+came after it. A batch that was interrupted counts for nothing until it is
+applied again, which replaces its partitions. What the corpus holds now is the
+sum over all other batches.
 
 Defined results: a null text has no tokens; null sources, languages and ids are
 groups and ids of their own; documents with one id count together; an empty
@@ -32,6 +34,7 @@ from wagerlake.llm.files import hold_batches, ship
 GROUP = ["source", "lang", "tokenizer"]
 CHANGES = "doc_id long, source string, lang string, tokenizer string, documents long, tokens long, batch string"
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long, batch string"
+LOG = "batch string, done boolean"
 
 
 def count_tokens(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
@@ -57,16 +60,31 @@ class TokenTotals:
         for table, schema in (("changes", CHANGES), ("totals", TOTALS)):
             # no rows: creates the folder of a new store and leaves an existing one alone
             spark.createDataFrame([], schema).write.mode("append").partitionBy("batch").parquet(f"{path}/{table}")
+        spark.createDataFrame([], LOG).write.mode("append").parquet(f"{path}/log")
+
+    def _log(self) -> DataFrame:
+        """Each batch once, with whether it is done."""
+        return self.spark.read.schema(LOG).parquet(f"{self.path}/log").groupBy("batch").agg(F.max("done").alias("done"))
+
+    def _mark(self, batch: str, done: bool) -> None:
+        self.spark.createDataFrame([(batch, done)], LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
+        """A table without the rows of interrupted batches."""
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
+        return rows.join(F.broadcast(self._log().where("NOT done")), "batch", "left_anti")
 
     def _commit(self, signed: DataFrame, batch: str) -> None:
-        """Replaces the batch's partitions: first the changes, then their sums, which are read from them."""
+        """Replaces the batch's partitions, unless it is done: first the changes, then their sums, which are read
+        from them."""
+        if self._log().where((F.col("batch") == batch) & F.col("done")).count():
+            return
+        self._mark(batch, done=False)
         changes, totals = (f"{self.path}/{table}/batch={batch}" for table in ("changes", "totals"))
         signed.write.mode("overwrite").parquet(changes)
         stored = self.spark.read.schema(signed.schema).parquet(changes)
         self._summed(stored).write.mode("overwrite").parquet(totals)
+        self._mark(batch, done=True)
 
     @staticmethod
     def _summed(rows: DataFrame, *more: str) -> DataFrame:
