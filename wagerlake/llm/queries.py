@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerlake.llm import (bpe, exact_dedup, language, mixing, near_dedup, neighbours, records, sharding, token_counts,
-                            warc)
+from wagerlake.llm import (bpe, exact_dedup, language, manifest, mixing, near_dedup, neighbours, records, sharding,
+                            token_counts, warc)
 from wagerlake.session import fresh_dir
 
 
@@ -93,3 +94,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 vectors nearest to each vector whose id is divisible by 100."""
     found = neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def membership_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof of membership in a Merkle manifest, held against the documents as they come back after
+    a fifth of them, by the checksum of their ids, had the capital letters of their text changed."""
+    docs = _table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    stored = manifest.leaf(*fields, F.col("text"))
+    read = F.when(changed, manifest.leaf(*fields, small)).alias("read")
+    return manifest.prove(docs, stored, read).select(
+        "doc_id", "leaf", F.col("group_root").alias("subroot"), "root",
+        F.sha2(manifest.sibling_text(F.col("siblings")), 256).alias("proof_sha256"),
+        manifest.folded(F.coalesce("read", "leaf"), F.col("siblings")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
