@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlake.llm import (bpe, exact_dedup, language, manifest, mixing, near_dedup, neighbours, records, sharding,
-                            token_counts, warc)
+                            token_counts, warc, whitening)
 from wagerlake.session import fresh_dir
 
 
@@ -110,3 +110,8 @@ def membership_proofs(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(manifest.sibling_text(F.col("siblings")), 256).alias("proof_sha256"),
         manifest.folded(F.coalesce("read", "leaf"), F.col("siblings")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's first four principal components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
