@@ -6,11 +6,11 @@ import os
 import string
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerlake.llm import (bpe, exact_dedup, language, manifest, mixing, near_dedup, neighbours, records, sharding,
-                            token_counts, warc, whitening)
+from wagerlake.llm import (bpe, exact_dedup, language, manifest, mixing, near_dedup, neighbours, private_data, records,
+                            sharding, token_counts, warc, whitening)
 from wagerlake.session import fresh_dir
 
 
@@ -115,3 +115,18 @@ def membership_proofs(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's first four principal components, scaled to unit variance."""
     return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: how many spans patterns find of each kind, a digest of these spans, and all spans."""
+    docs = _table(spark, folder, "documents")
+    by_pattern = F.filter("private", lambda s: s["by_pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return private_data.find(docs, private_data.train(docs)).select(
+        "doc_id", *map(number, private_data.KINDS), F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("private")).alias("spans"))
