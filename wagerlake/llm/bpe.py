@@ -1,13 +1,16 @@
-"""Byte-level BPE by replaying merges over all distinct words of a piece of the corpus at once.
+"""Byte-level BPE by replaying merges over many distinct words of the corpus at once.
 
-A text is cut by the split pattern; equal pieces ("words") get equal ids, so
-each task lays out the distinct words of its rows side by side and keeps an
-index from each mergeable token pair to its positions. The merges are then
-replayed in rank order: a merge visits only the positions in its index entry,
+A text is cut by the split pattern; equal pieces ("words") get equal ids. Distinct
+words are laid out side by side, with an index from each mergeable token pair to
+its positions. The merges are then replayed in rank order: a merge visits only the positions in its index entry,
 joins the two tokens there and re-indexes the pairs with the neighbours on
 either side. Words never influence each other, so any cut of the corpus gives
 the same ids, which are those of a usual encoder that works word by word.
 
+The corpus's common words go through the merges once, and all tasks get their
+ids. They are those seen most often in a sixteenth of the texts; this choice
+decides only how often merges are repeated. Rarer words are merged where they occur.
+
 Defined results: a null text counts as empty and has no ids; special tokens'
 strings are ordinary text; decoding gives back the text's UTF-8 bytes.
 """
@@ -17,10 +20,12 @@ from __future__ import annotations
 import base64
 import heapq
 from array import array
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +34,11 @@ from wagerlake.llm.files import free_memory, hold_batches, ship
 #: The split pattern of the rank files: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Characters of text whose new words are merged together, and words kept from one such piece to the next.
-PIECE_CHARS, KNOWN_WORDS = 250_000, 250_000
+#: Characters of text whose new words are merged together, and rare words kept from one such piece to the next.
+PIECE_CHARS, KNOWN_WORDS = 250_000, 150_000
+
+#: Words whose ids all tasks get, how many of them one task merges, and the share of texts they are chosen from.
+COMMON_WORDS, MERGED_WORDS, SHARE = 300_000, 50_000, 1 / 16
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -96,33 +104,41 @@ class Merges:
         return [array("I", [t for t in tokens[a:b] if t >= 0]) for a, b in zip(starts, ends)]
 
 
-def encode(texts: Iterable[str], merges: Merges, pattern: str = PATTERN,
-           known: dict[str, bytes] | None = None) -> Iterator[bytes]:
-    """The ids of each text as little-endian unsigned 32-bit integers. ``known`` keeps the ids of words
-    from one call to the next, and is emptied when it gets large."""
-    split, known = regex.compile(pattern).findall, {} if known is None else known
-
-    def merged(texts: list[str]) -> Iterator[bytes]:
-        cut = [split(text) for text in texts]
-        new = list(set().union(*cut).difference(known))
-        raw = [word.encode("utf-8", "replace") for word in new]
-        whole = [merges.ranks.get(word) for word in raw]  # a word that is a token needs no merges
-        known.update((word, array("I", [rank]).tobytes()) for word, rank in zip(new, whole) if rank is not None)
-        rest = [(word, r) for word, r, rank in zip(new, raw, whole) if rank is None]
-        known.update((word, ids.tobytes()) for (word, _), ids in zip(rest, merges.encode_words(r for _, r in rest)))
-        for words in cut:
-            yield b"".join(map(known.__getitem__, words))
-        if len(known) > KNOWN_WORDS:
-            known.clear()
+def word_ids(words: list[str], merges: Merges) -> dict[str, bytes]:
+    """The ids of distinct words, as little-endian unsigned 32-bit integers."""
+    raw = [word.encode("utf-8", "replace") for word in words]
+    whole = [merges.ranks.get(word) for word in raw]  # a word that is a token needs no merges
+    found = {word: array("I", [rank]).tobytes() for word, rank in zip(words, whole) if rank is not None}
+    rest = [(word, r) for word, r, rank in zip(words, raw, whole) if rank is None]
+    found.update((word, ids.tobytes()) for (word, _), ids in zip(rest, merges.encode_words(r for _, r in rest)))
+    return found
+
 
+def pieces(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in groups of about ``PIECE_CHARS`` characters."""
     held, chars = [], 0
     for text in texts:
         held.append(text)
         chars += len(text)
         if chars >= PIECE_CHARS:
-            yield from merged(held)
+            yield held
             held, chars = [], 0
-    yield from merged(held)
+    yield held
+
+
+def encode(texts: Iterable[str], merges: Merges, pattern: str = PATTERN, known: dict[str, bytes] | None = None,
+           common: dict[str, bytes] | None = None) -> Iterator[bytes]:
+    """The ids of each text as little-endian unsigned 32-bit integers. ``known`` keeps the ids of words
+    from one call to the next; when it gets large, only those in ``common`` stay."""
+    split, known, common = regex.compile(pattern).findall, {} if known is None else known, common or {}
+    for piece in pieces(texts):
+        cut = [split(text) for text in piece]
+        known.update(word_ids(list(set().union(*cut).difference(known)), merges))
+        for words in cut:
+            yield b"".join(map(known.__getitem__, words))
+        if len(known) > KNOWN_WORDS + len(common):
+            known.clear()
+            known.update(common)
 
 
 def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
@@ -130,17 +146,41 @@ def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I")))
 
 
+def common_ids(docs: DataFrame, ranks: Broadcast, text_col: str, pattern: str) -> dict[str, bytes]:
+    """The ids of at most ``COMMON_WORDS`` words, those in most pieces of a share of the texts."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        split, seen = regex.compile(pattern).findall, Counter()
+        for batch in batches:
+            for piece in pieces(batch["text"]):
+                seen.update(set().union(*map(split, piece)))
+            if len(seen) > 4 * COMMON_WORDS:
+                seen = Counter({word: n for word, n in seen.items() if n > 1})
+        yield pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "n": pd.Series(list(seen.values()), dtype="int64")})
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = word_ids([word for batch in batches for word in batch["word"]], Merges(ranks.value))
+        yield pd.DataFrame({"word": pd.Series(list(found), dtype=object), "ids": pd.Series(list(found.values()), dtype=object)})
+
+    texts = docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL").sample(SHARE, seed=1)
+    words = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
+    found = common.repartition(-(-COMMON_WORDS // MERGED_WORDS)).mapInPandas(merge, "word string, ids binary").toPandas()
+    return dict(zip(found["word"], map(bytes, found["ids"])))
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = PATTERN) -> DataFrame:
     """The input's columns (one named ``token_ids`` is replaced) with ``token_ids``, a binary column of
     little-endian unsigned 32-bit ids."""
     hold_batches(docs.sparkSession)
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))  # a vocabulary, of fixed size
+    context = docs.sparkSession.sparkContext
+    ranks = context.broadcast(read_ranks(ranks_path))  # a vocabulary, of fixed size
+    common = context.broadcast(common_ids(docs, ranks, text_col, pattern))  # about 10 MB
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        merges, known = Merges(ranks.value), {}
+        merges, known = Merges(ranks.value), dict(common.value)
         for texts in batches:
-            yield pd.Series(list(encode(texts.fillna(""), merges, pattern, known)), dtype=object)
+            yield pd.Series(list(encode(texts.fillna(""), merges, pattern, known, common.value)), dtype=object)
         del merges, known
         free_memory()
 
