@@ -14,6 +14,7 @@ A record whose checksum doesn't hold raises an error.
 
 from __future__ import annotations
 
+import os
 import struct
 from array import array
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ from wagerlake.llm import files
 POLYNOMIAL, MASK = 0x82F63B78, 0xA282EAD8
 
 #: Bytes of text that go to one file, words whose ids a task keeps, and words encoded at once.
-FILE_BYTES, KNOWN_WORDS, NEW_WORDS = 128 * 1024 * 1024, 1_500_000, 10_000
+FILE_BYTES, KNOWN_WORDS, NEW_WORDS = 128 * 1024 * 1024, 1_200_000, 10_000
 
 INDEX = "part int, file string, offset long, length long, width int, id string, before long, n_tokens long"
 
@@ -82,17 +83,27 @@ class Crc32c:
 
 def encode(texts: list[str], tokenizer: Tokenizer, known: dict[str, bytes], kind: str) -> Iterator[bytes]:
     """The ids of each text as integers of the array type ``kind``. The tokenizer must drop white space and never join over it, so that
-    equal words have equal ids and each is encoded once; ``known`` keeps them between calls."""
+    equal words have equal ids and each is encoded once; nor may it join letters and signs, so that words are
+    encoded without the comma or full stop after them. ``known`` keeps ids between calls."""
+    def new_ids(words: list[str]) -> Iterator[tuple[str, bytes]]:
+        for i in range(0, len(words), NEW_WORDS):
+            some = words[i:i + NEW_WORDS]
+            for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                yield word, array(kind, found.ids).tobytes()
+
     cut = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
-    new = list(set().union(*cut).difference(known))
-    for i in range(0, len(new), NEW_WORDS):
-        some = new[i:i + NEW_WORDS]
-        for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-            known[word] = array(kind, found.ids).tobytes()
+    here = set().union(*cut)
+    if len(known) > KNOWN_WORDS:  # common words, which are in these texts too, stay
+        kept = {word: known[word] for word in here.intersection(known)}
+        known.clear()
+        known.update(kept)
+    new = here.difference(known)
+    signs = dict(new_ids([",", "."]))
+    ended = {word: word[:-1] for word in new if word[-1:] in signs and word[:-1].isalpha()}
+    known.update(new_ids(list(new.difference(ended).union(ended.values()).difference(known))))
+    known.update((word, known[bare] + signs[word[-1]]) for word, bare in ended.items())
     for words in cut:
         yield b"".join(map(known.__getitem__, words))
-    if len(known) > KNOWN_WORDS:
-        known.clear()
 
 
 def write_records(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "doc_id",
@@ -108,6 +119,7 @@ def write_records(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str
         tokenizer, crc, known, before = None, Crc32c(), {}, 0
         for batch in batches:
             if tokenizer is None:
+                os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks keep all cores busy
                 tokenizer = Tokenizer.from_str(vocabulary.value)
                 tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
                 kind = "H" if tokenizer.get_vocab_size() <= 65536 else "I"
@@ -125,6 +137,8 @@ def write_records(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str
             offset, before = offset + int(ends[-1]), before + int(n.sum())
         if tokenizer is not None:
             out.close()
+        del tokenizer, known
+        files.free_memory()
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("tie", F.xxhash64("text"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
