@@ -152,9 +152,10 @@ def test_an_interrupted_batch_counts_once_it_is_repeated(spark, ranks_path, monk
 
 
 def test_totals_of_a_folder_are_those_of_its_documents(spark, data_dir, ranks_path):
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    folder = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     want = token_counts.count_tokens(docs, ranks_path).groupBy(*token_counts.GROUP).agg(F.count("*"), F.sum("tokens"))
-    got = queries.token_totals(spark, data_dir).select(*token_counts.GROUP, "documents", "tokens")
+    got = queries.token_totals(spark, folder).select(*token_counts.GROUP, "documents", "tokens")
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
@@ -174,3 +175,10 @@ def test_nearest_equal_a_search_of_all_pairs(spark):
         want = sorted((float(np.sqrt(((vectors[q] - v) ** 2).sum())), i) for i, v in vectors.items() if i != q)[:7]
         assert [i for i, _ in near] == [i for _, i in want]
         assert np.allclose([d for _, d in near], [d for d, _ in want], rtol=1e-12, atol=0)
+
+
+def test_search_leaves_the_session_as_it_was(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    neighbours.nearest(spark.createDataFrame([(1, [1.0]), (2, [2.0])], "vec_id long, embedding array<double>"), F.lit(True)).collect()
+    assert spark.conf.get(key) == before

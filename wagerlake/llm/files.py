@@ -8,9 +8,11 @@ files that its returned rows name are ever read.
 from __future__ import annotations
 
 import ctypes
+import re
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -34,6 +36,17 @@ def hold_batches(spark: SparkSession, rows: int = 500) -> None:
     spark.conf.set(key, min(int(spark.conf.get(key)), rows))
 
 
+@contextmanager
+def few_rows_at_once(spark: SparkSession) -> Iterator[None]:
+    """Keeps what is done to the session's rows per Arrow batch within a block. The block must run its jobs itself."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def free_memory() -> None:
     """Gives memory that is no longer used back to the system. Spark keeps Python workers, and what they
     hold, for later stages."""
@@ -55,9 +68,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return fresh_dir(spark, name)
 
 
+def _system(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address and the path in it. Hadoop has names of its own for S3."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
+
+
 def create(folder: str, suffix: str):
     """Opens a new file of a name of its own in ``folder``; returns its address and the open file."""
-    system, path = fs.FileSystem.from_uri(folder)
+    system, path = _system(folder)
     system.create_dir(path)
     name = f"{uuid.uuid4().hex}{suffix}"
     return f"{folder}/{name}", system.open_output_stream(f"{path}/{name}", compression=None)
@@ -69,7 +87,7 @@ def read_ranges(address: str, ranges: list[tuple[int, int]]) -> Iterator[bytes]:
     Neighbouring ranges come with one read, so a full scan reads the file in
     large pieces and a selection reads little more than it needs.
     """
-    system, path = fs.FileSystem.from_uri(address)
+    system, path = _system(address)
     with system.open_input_file(path) as file:
         i = 0
         while i < len(ranges):
