@@ -77,4 +77,4 @@ def test_scan_of_no_pollable_account_is_empty(spark):
     known = spark.createDataFrame([], "bank_account_id bigint, hash_id string")
     got = paging.paged_feed_scan(spark, accounts, lambda r: r, known)
     assert got.count() == 0
-    assert got.columns == paging.PAYLOAD_COLUMNS
+    assert got.columns == [*paging.PAYLOAD_COLUMNS, "cut_off"]

@@ -116,8 +116,8 @@ def test_bulk_index_lines(spark):
         '{"index":{"_index":"members","_type":"_doc","_id":"7"}}\n{"id":7,"name":"é \\"x\\"","level":null}')
 
 
-def test_a_full_answer_without_known_lines_is_an_error(spark):
-    accounts = spark.createDataFrame([(1, 2, "ACB")], "id long, bank_id long, route string")
+def test_a_full_answer_without_known_lines_is_marked(spark):
+    accounts = spark.createDataFrame([(1, 2, "ACB"), (2, 3, "EXIM")], "id long, bank_id long, route string")
 
     def fetch(requests):
         line = F.transform(F.sequence(F.lit(1), F.col("page_size")), lambda i: F.struct(
@@ -129,8 +129,8 @@ def test_a_full_answer_without_known_lines_is_an_error(spark):
                                F.lit("2024-02-01").cast("timestamp").alias("fetched_at"))
 
     none = spark.createDataFrame([], "bank_account_id long, hash_id string")
-    with pytest.raises(RuntimeError, match="more new lines"):
-        paging.paged_feed_scan(spark, accounts, fetch, none)
+    found = paging.paged_feed_scan(spark, accounts, fetch, none)
+    assert {(r.bank_account_id, r.cut_off) for r in found.collect()} == {(1, True), (2, False)}
     requests = paging.page_requests(accounts.withColumnRenamed("id", "bank_account_id"), 0)
     known = paging.fetched_fingerprints(fetch(requests)).limit(1)
-    assert paging.paged_feed_scan(spark, accounts, fetch, known).count() == 1
+    assert [r.cut_off for r in paging.paged_feed_scan(spark, accounts, fetch, known).collect()] == [False, False]

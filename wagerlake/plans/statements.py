@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wagerlake.functions.fingerprint import statement_fingerprint
 from wagerlake.operators import reconcile as REC
+from wagerlake.operators.ids import consecutive_ids
 from wagerlake.operators.maintenance import statement_match_update
 from wagerlake.session import fresh_dir, fresh_name
-from wagerlake.sources import feeds, storage
+from wagerlake.sources import feeds, paging, storage
 from wagerlake.sources.tables import Tables
 
 STATEMENT_COLUMNS = ["id", "bank_id", "bank_account_id", "bank_reference", "bank_description", "amount",
@@ -79,21 +80,24 @@ def months_between(lo: dt.date, hi: dt.date) -> list[dt.date]:
     return out
 
 
-def ingest_statement_lines(spark: SparkSession, payloads: DataFrame, name: str) -> DataFrame:
-    """Decodes bank pages and appends the lines not stored yet; returns them.
+def append_new_lines(spark: SparkSession, new: DataFrame, name: str) -> DataFrame:
+    """Appends statement lines as open ones, with the ids that follow the highest stored one; returns them with it.
 
-    New lines get an id derived from their fingerprint and account, so a
-    rerun assigns the same ids and, finding the lines stored, adds nothing.
+    Ids rise by page and position, so older lines come first when deposits are matched.
     """
-    stored = spark.table(name)
-    new = REC.new_statement_lines(feeds.statement_lines(payloads), stored)
-    new = storage.stage(new, fresh_dir(spark, f"{name}-new"))
-    rows = new.select(F.abs(F.xxhash64("hash_id", "bank_account_id")).alias("id"), "bank_id", "bank_account_id",
-                      "bank_reference", "bank_description", "amount", "transaction_date",
+    highest = spark.table(name).agg(F.max("id")).first()[0] or 0
+    new = consecutive_ids(new, [F.col("payload_id"), F.col("position")], highest + 1)
+    rows = new.select("id", "bank_id", "bank_account_id", "bank_reference", "bank_description", "amount", "transaction_date",
                       F.lit(0).cast("bigint").alias("deposit_id"), F.lit(None).cast("string").alias("transaction_id"),
                       F.lit(None).cast("decimal(20,6)").alias("deposit_amount"))
     storage.append(with_statement_month(rows), name)
-    return new.select(*LINE_COLUMNS)
+    return new
+
+
+def ingest_statement_lines(spark: SparkSession, payloads: DataFrame, name: str) -> DataFrame:
+    """Decodes bank pages and appends the lines not stored yet; returns them. A rerun finds them stored and adds nothing."""
+    new = REC.new_statement_lines(feeds.statement_lines(payloads), spark.table(name))
+    return append_new_lines(spark, new, name).select(*LINE_COLUMNS)
 
 
 def run_new_statement_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -145,3 +149,42 @@ def run_deposit_reconciliation(spark: SparkSession, root: str, lo: dt.date = dt.
     name = statement_table(spark, t.online_bank_data)
     reconcile(spark, t, name, lo, hi)
     return spark.table(name).select(*STATEMENT_COLUMNS)
+
+
+def routed_accounts(t: Tables) -> DataFrame:
+    """``id``, ``bank_id`` and ``route`` of the accounts that can be polled."""
+    accounts = REC.pollable_accounts(t.bank_account, t.bank).where(F.col("route") == F.col("bank_code"))
+    return accounts.select("id", "route").join(t.bank_account.select("id", "bank_id"), "id")
+
+
+def sync_bank_history(spark: SparkSession, t: Tables, pages: DataFrame, name: str, lo: dt.date, hi: dt.date) -> DataFrame:
+    """One polling run over statement table ``name``: stores the lines of ``pages`` that it lacks, then matches all
+    open lines dated in ``[lo, hi]``, old and new, to pending deposits.
+
+    ``pages``: page_id, poll_id, bank_account_id, page and body. Returns the new lines as they are stored now.
+    """
+    routes = routed_accounts(t).select(F.col("id").alias("bank_account_id"), F.lower("route").alias("source"))
+    polled = pages.join(routes, "bank_account_id")
+    lines = feeds.statement_lines(polled.withColumnRenamed("page_id", "payload_id").withColumn("http_status", F.lit(200)))
+    unknown = storage.stage(REC.unknown_lines(lines, spark.table(name)), fresh_dir(spark, f"{name}-unknown"))
+    new = append_new_lines(spark, REC.one_per_fingerprint(REC.lines_up_to_known(polled, unknown)), name)
+    reconcile(spark, t, name, lo, hi)
+    now = spark.table(name).select("id", "deposit_id", "transaction_id", "deposit_amount")
+    return new.join(now, "id").select(
+        F.col("payload_id").alias("page_id"), "position", "bank_id", "bank_account_id", "bank_reference", "bank_description",
+        "amount", "transaction_date", "hash_id", "deposit_id", "transaction_id", "deposit_amount")
+
+
+def run_bank_statement_sync(spark: SparkSession, root: str, lo: dt.date = dt.date(2024, 1, 1),
+                            hi: dt.date = dt.date(2024, 4, 3)) -> DataFrame:
+    """Statement lines that the recorded polls bring, with the deposits they pay."""
+    t = Tables(spark, root)
+    name = statement_table(spark, t.online_bank_data)
+    return sync_bank_history(spark, t, t.bank_page, name, lo, hi)
+
+
+def run_paged_feed_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The pages that polling every account fetches, with the banks' recorded answers in place of the banks."""
+    t = Tables(spark, root)
+    known = statement_fingerprint(t.online_bank_data).select("bank_account_id", "hash_id")
+    return paging.paged_feed_scan(spark, routed_accounts(t), paging.recorded_fetch(t.bank_page), known)

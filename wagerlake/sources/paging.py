@@ -4,7 +4,8 @@ VTB is paged by page number and VCB by offset (100 lines a page): an
 account is polled page after page until a page is empty, fails, or holds
 no line that is not already stored or fetched earlier in the scan. ACB
 (up to 200 lines) and EXIM answer in one call; if such an answer is full and
-holds no known line, older new lines may be missing, which is an error.
+holds no known line, older new lines may be missing. Its page is marked
+``cut_off``, so that the account's history can be asked for in another way.
 
 Each round fetches the next page of every account still being polled, so
 accounts are polled in parallel and only the page loop is sequential. The
@@ -57,28 +58,45 @@ def fetched_fingerprints(pages: DataFrame) -> DataFrame:
     return lines.select("bank_account_id", "hash_id")
 
 
-def continuing_accounts(accounts: DataFrame, pages: DataFrame, seen: DataFrame) -> DataFrame:
+def continuing_accounts(accounts: DataFrame, pages: DataFrame, lines: DataFrame, seen: DataFrame) -> DataFrame:
     """Paged accounts whose page came back with at least one line not in ``seen``."""
     ok = pages.where(F.col("http_status") == 200).select("bank_account_id")
-    lines = fetched_fingerprints(pages)
     new = lines.join(seen, ["bank_account_id", "hash_id"], "left_anti").select("bank_account_id").distinct()
     return (accounts.where(F.col("route").isin(*PAGED_ROUTES))
             .join(ok, "bank_account_id", "left_semi").join(new, "bank_account_id", "left_semi"))
 
 
-def cut_off_accounts(accounts: DataFrame, pages: DataFrame, seen: DataFrame) -> DataFrame:
+def cut_off_accounts(accounts: DataFrame, lines: DataFrame, seen: DataFrame) -> DataFrame:
     """One-call accounts whose answer has as many lines as it can hold, all of them new."""
     known = seen.distinct().withColumn("known", F.lit(1))
-    lines = fetched_fingerprints(pages).join(known, ["bank_account_id", "hash_id"], "left")
+    lines = lines.join(known, ["bank_account_id", "hash_id"], "left")
     counts = lines.groupBy("bank_account_id").agg(F.count(F.lit(1)).alias("n"), F.count("known").alias("known"))
     sizes = page_requests(accounts.where(F.col("route").isin(*ONE_CALL_ROUTES)), 0).select("bank_account_id", "page_size")
-    return counts.join(sizes, "bank_account_id").where((F.col("n") >= F.col("page_size")) & (F.col("known") == 0))
+    full = counts.join(sizes, "bank_account_id").where((F.col("n") >= F.col("page_size")) & (F.col("known") == 0))
+    return full.select("bank_account_id", F.lit(True).alias("cut_off"))
+
+
+def recorded_fetch(recorded: DataFrame) -> Fetch:
+    """A fetch that replays recorded answers: each account's latest poll, a page past its end being empty.
+
+    ``recorded``: page_id, poll_id, bank_account_id, page (from 1) and body. For tests, and to work through a
+    history again without calling the banks.
+    """
+    latest = recorded.groupBy("bank_account_id").agg(F.max("poll_id").alias("poll_id"))
+    answers = recorded.join(latest, ["bank_account_id", "poll_id"]).select(
+        "page_id", "bank_account_id", (F.col("page") - 1).alias("page"), "body")
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        got = requests.join(answers, ["bank_account_id", "page"], "left")
+        return got.select(F.col("page_id").alias("payload_id"), F.lower("route").alias("source"), "bank_id", "bank_account_id",
+                          "page", F.lit(200).alias("http_status"), "body", F.current_timestamp().alias("fetched_at"))
+    return fetch
 
 
 def paged_feed_scan(spark: SparkSession, accounts: DataFrame, fetch: Fetch, known: DataFrame,
                     max_pages: int | None = None) -> DataFrame:
     """All pages fetched for ``accounts`` (``id, bank_id, route`` as from
-    ``pollable_accounts``; other routes are skipped), as payload rows.
+    ``pollable_accounts``; other routes are skipped), as payload rows with ``cut_off``.
 
     ``known`` holds ``bank_account_id, hash_id`` of the stored lines.
     ``max_pages`` guards against an interface that never runs dry: accounts
@@ -96,12 +114,13 @@ def paged_feed_scan(spark: SparkSession, accounts: DataFrame, fetch: Fetch, know
             raise RuntimeError(f"{active.count()} accounts have more than {max_pages} pages")
         pages = storage.stage(fetch(page_requests(active, page)).select(*PAYLOAD_COLUMNS),
                               fresh_dir(spark, f"scan-page-{page}"))
-        rounds.append(pages)
-        if page == 0 and (cut_off := cut_off_accounts(active, pages, seen).count()):
-            raise RuntimeError(f"{cut_off} accounts may have more new lines than one answer holds")
-        active = storage.stage(continuing_accounts(active, pages, seen), fresh_dir(spark, f"scan-active-{page}"))
-        seen = seen.unionByName(fetched_fingerprints(pages))
+        lines = storage.stage(fetched_fingerprints(pages), fresh_dir(spark, f"scan-lines-{page}"))
+        cut_off = cut_off_accounts(active, lines, seen)
+        rounds.append(pages.join(cut_off, "bank_account_id", "left").withColumn("cut_off", F.coalesce("cut_off", F.lit(False)))
+                      .select(*PAYLOAD_COLUMNS, "cut_off"))
+        active = storage.stage(continuing_accounts(active, pages, lines, seen), fresh_dir(spark, f"scan-active-{page}"))
+        seen = seen.unionByName(lines)
         page += 1
     if not rounds:
-        return spark.createDataFrame([], PAYLOAD_SCHEMA)
+        return spark.createDataFrame([], f"{PAYLOAD_SCHEMA}, cut_off boolean")
     return reduce(lambda a, b: a.unionByName(b), rounds)
