@@ -143,7 +143,7 @@ PRODUCTS: dict[str, ProductSpec] = {p.name: p for p in [
     ProductSpec("simpleplay", "simpleplay_wager", "bet_id", "bet_time", "username",
                 where="game_type = 'slot'",
                 commission_stake="CAST(NULL AS DECIMAL(20,6))", commission_win_loss="result_amount",
-                reward_stake="CASE WHEN result_amount <> 0 THEN bet_amount ELSE 0 END",
+                reward_stake="CASE WHEN NOT (result_amount <=> 0) THEN bet_amount ELSE 0 END",
                 prototype_stake="bet_amount"),
     ProductSpec("simpleplayfisher", "simpleplay_wager", "bet_id", "bet_time", "username",
                 where="game_type <> 'slot'",

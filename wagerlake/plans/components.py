@@ -136,10 +136,10 @@ def run_shared_account_flag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_member_profile(spark: SparkSession, root: str) -> DataFrame:
-    """One document per member with payout accounts and the default VIP level."""
+    """One document per member with payout accounts and VIP level."""
     t = Tables(spark, root)
     nested = REP.payment_accounts_nest(t.members, t.member_payment_account)
-    return REP.member_profile(t.members, nested)
+    return REP.member_profile(t.members, nested, t.reward_member_account)
 
 
 # --- wager feeds ---------------------------------------------------------------------------

@@ -113,7 +113,7 @@ def settle_day(spark: SparkSession, t: Tables, day: dt.date, ledgers: dict[str,
     tables to continue; only rows of the day and the products are touched.
     """
     days, accounts = (day, day + dt.timedelta(days=1)), t.reward_member_account
-    bonuses = accounts.select("member_id", F.explode("bonuses.product_code").alias("product_code"))
+    bonuses = bonuses_taken(accounts)
     totals = eligible_totals(t, cfg=cfg, days=days, products=products, registry=registry).where("eligible_stake_amount != 0")
     rows = R.rebate_rows(R.bonus_exclusion(totals, bonuses, accounts), t.product_rebate_ratio, accounts, cfg)
     rows = storage.stage(R.point_rows(rows, cfg.point_divisors).select(
@@ -131,6 +131,23 @@ def run_reward_day(spark: SparkSession, root: str, day: dt.date = dt.date(2024,
     return settle_day(spark, Tables(spark, root), day)[0]
 
 
+def bonuses_taken(accounts: DataFrame) -> DataFrame:
+    """One row per bonus that a reward account lists."""
+    return accounts.select("member_id", F.explode("bonuses.product_code").alias("product_code"))
+
+
+def run_member_level_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible stake totals with the VIP level of the member's reward account."""
+    t = Tables(spark, root)
+    return R.member_level_lookup(eligible_totals(t), t.reward_member_account)
+
+
+def run_bonus_exclusion(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible stake totals without those of members who took a bonus on the product."""
+    t = Tables(spark, root)
+    return R.bonus_exclusion(eligible_totals(t), bonuses_taken(t.reward_member_account), t.reward_member_account)
+
+
 def run_eligible_stake_totals(spark: SparkSession, root: str) -> DataFrame:
     return eligible_totals(Tables(spark, root))
 

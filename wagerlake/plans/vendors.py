@@ -35,6 +35,30 @@ def run_product_union_all(spark: SparkSession, root: str) -> DataFrame:
     return wagers_of(ALL_PRODUCTS, VendorTables(Tables(spark, root)), registry=ALL_PRODUCTS)
 
 
+def _wagers(name: str):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return wagers_of([name], VendorTables(Tables(spark, root)), registry=ALL_PRODUCTS)
+    run.__name__ = f"run_wagers_{name}"
+    run.__doc__ = f"The {name} wagers in the shared schema, under both rule sets."
+    return run
+
+
+run_wagers_allbet = _wagers("allbet")
+run_wagers_asiagaming = _wagers("asiagaming")
+run_wagers_agslot = _wagers("agslot")
+run_wagers_agyoplay = _wagers("agyoplay")
+run_wagers_sagaming = _wagers("sagaming")
+run_wagers_simpleplay = _wagers("simpleplay")
+run_wagers_simpleplayfisher = _wagers("simpleplayfisher")
+run_wagers_ebet = _wagers("ebet")
+run_wagers_bti = _wagers("bti")
+run_wagers_tfgaming = _wagers("tfgaming")
+run_wagers_evolution = _wagers("evolution")
+run_wagers_genesis = _wagers("genesis")
+run_wagers_weworld = _wagers("weworld")
+run_wagers_digitain = _wagers("digitain")
+
+
 def run_sportsbook_period_totals(spark: SparkSession, root: str, period: tuple = JANUARY) -> DataFrame:
     """Stake and win/loss of a payout period per affiliated member and sports product, cash-outs settled."""
     t = Tables(spark, root)
