@@ -84,6 +84,12 @@ def payout_decision(total_amount: Column, total_adjustment: Column, previous_set
             "commission_status": status, "payment_status": status}
 
 
+def share(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole`` rounded half-up to 6 decimals; 0 if ``whole`` is 0."""
+    exact = [c.cast("decimal(16,6)") for c in (amount, part, whole)]  # so that the product keeps all its decimals
+    return money(F.coalesce(F.round(F.try_divide(exact[0] * exact[1], F.nullif(exact[2], dec(0).cast("decimal(16,6)"))), 6), dec(0)))
+
+
 def rebate_amount(stake: Column, ratio: Column) -> Column:
     """``stake * ratio / 100`` rounded half-even to 5 decimals."""
     return money(F.bround(pct(stake, ratio), 5))

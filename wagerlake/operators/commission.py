@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerlake.config import CommissionSettings, CommissionStatus
@@ -161,6 +161,46 @@ def payout_decision(df: DataFrame, cfg: CommissionSettings = CommissionSettings(
     return df.withColumns(out)
 
 
+def merged_payout(ledger: DataFrame, terms: DataFrame, cfg: CommissionSettings = CommissionSettings()) -> DataFrame:
+    """Net revenue, commission and payout decision with one tier for each affiliate over all its currencies.
+
+    Amounts are in USD already. The commission on the affiliate's summed net revenue is
+    shared back by net revenue; the currency with the largest one takes what rounding
+    leaves over, so the shares add up. Fee, minimum of members and payout threshold go by the sums too.
+    """
+    of_affiliate = Window.partitionBy("affiliate_id")
+    net = F.col("net_company_win_loss")
+    largest_first = of_affiliate.orderBy(F.abs(net).desc(), "currency")
+
+    def whole(c: Column) -> Column:
+        return F.sum(c).over(of_affiliate)
+
+    fee = F.when(whole(F.col("company_win_loss")) > 0, M.money(M.pct(F.col("company_win_loss"), M.dec(cfg.platform_fee_percent))))
+    df = ledger.withColumn("platform_fee", F.coalesce(fee, _zero())).withColumn(
+        "net_company_win_loss", M.money(F.col("company_win_loss") - F.col("expenses") - F.col("other_fee") - F.col("platform_fee")))
+    df = df.withColumns({"affiliate_net": M.money(whole(net)), "_largest": F.row_number().over(largest_first) == 1,
+                         "_members": whole(F.col("total_members_stake"))})
+    total, amount = F.col("affiliate_net"), F.col("_amount")
+    df = df.join(terms, "affiliate_id").withColumns({
+        "tier": M.commission_tier(total, cfg),
+        "_amount": M.tiered_commission(total, *[F.col(f"commission_tier{i}") for i in (1, 2, 3)], cfg)})
+    df = df.withColumn("_share", M.share(amount, net, total))
+    left = F.when(F.col("_largest") & (total != 0), amount - whole(F.col("_share"))).otherwise(_zero())
+    df = df.withColumn("total_amount", M.money(F.col("_share") + left))
+    base = M.money(F.col("total_amount") + F.col("total_adjustment"))
+    df = df.withColumns({"_few": F.col("_members") < F.col("min_active_player"), "_base": base,
+                         "_with_previous": M.money(base + F.col("previous_settlement"))})
+    held = F.col("_few") | (whole(F.col("_with_previous")) < M.dec(cfg.payout_threshold))
+    status = F.when(held, F.lit(int(CommissionStatus.THRESHOLD))).otherwise(F.lit(int(CommissionStatus.PROCESSING)))
+    df = df.withColumn("commission_status", status)
+    return df.withColumns({
+        "payment_status": F.col("commission_status"),
+        "grand_total": F.when(F.col("_few"), F.col("_base")).otherwise(F.col("_with_previous")),
+        "rollover_next_month": F.when(F.col("_few"), F.col("previous_settlement"))
+        .when(F.col("commission_status") == int(CommissionStatus.THRESHOLD), F.col("_with_previous")).otherwise(_zero()),
+    }).drop("_largest", "_members", "_amount", "_share", "_few", "_base", "_with_previous")
+
+
 def affiliate_member_counts(members: DataFrame) -> DataFrame:
     """Registered members per affiliate, whatever their status."""
     return (members.where(F.col("affiliate_id") > 0).groupBy("affiliate_id")
@@ -237,19 +277,20 @@ def period_commission(ledger: DataFrame, terms: DataFrame, counts: DataFrame, pe
     affiliates without members have none."""
     lo, hi = period
     rate = usd_rate(F.col("currency"), cfg.usd_rates)
-    df = net_revenue(ledger.withColumn("usd_rate", rate), cfg)
-    df = tiered_commission(df, terms, cfg)
-    df = payout_decision(df, cfg)
+    df = ledger.withColumn("usd_rate", rate).join(counts, "affiliate_id")
+    if cfg.merge_currencies:
+        df = merged_payout(df, terms, cfg)
+    else:
+        df = payout_decision(tiered_commission(net_revenue(df, cfg), terms, cfg), cfg)
     if "adjustment_ids" not in df.columns:
         df = df.withColumn("adjustment_ids", F.lit(None).cast("string"))
-    return (df.join(counts, "affiliate_id")
-            .select(
-                commission_id(F.lit(lo)).alias("id"), "affiliate_id", "login_name",
-                F.lit(frequency).alias("payout_frequency"), "currency", "usd_rate", "adjustment_ids",
-                "other_fee", "expenses", "total_stake", "company_win_loss", "total_adjustment",
-                "previous_settlement", "platform_fee", "net_company_win_loss", "total_amount",
-                "grand_total", "rollover_next_month", "total_members_stake",
-                F.col("total_members").cast("int").alias("total_members"),
-                "tier", "commission_status", "payment_status",
-                F.lit(lo).cast("date").alias("from_transaction_date"),
-                F.lit(hi).cast("date").alias("to_transaction_date")))
+    return df.select(
+        commission_id(F.lit(lo)).alias("id"), "affiliate_id", "login_name",
+        F.lit(frequency).alias("payout_frequency"), "currency", "usd_rate", "adjustment_ids",
+        "other_fee", "expenses", "total_stake", "company_win_loss", "total_adjustment",
+        "previous_settlement", "platform_fee", "net_company_win_loss", "total_amount",
+        "grand_total", "rollover_next_month", "total_members_stake",
+        F.col("total_members").cast("int").alias("total_members"),
+        "tier", "commission_status", "payment_status",
+        F.lit(lo).cast("date").alias("from_transaction_date"),
+        F.lit(hi).cast("date").alias("to_transaction_date"))

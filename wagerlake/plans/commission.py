@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagerlake.config import CommissionSettings, CommissionStatus
@@ -309,22 +309,36 @@ def stored_costs(t: Tables) -> PaymentCosts:
         adjustments=entries("member_adjustment"), affiliate_adjustments=entries("affiliate_adjustment").where("NOT claimed"))
 
 
-def run_affiliate_commission_with_fees(spark: SparkSession, root: str, period: tuple = JANUARY,
-                                       name: str | None = None) -> DataFrame:
-    """A month's commission with payment costs, open affiliate adjustments, and the carry-over of stored
+def month_with_costs(spark: SparkSession, t: Tables, period: tuple, name: str | None = None,
+                     cfg: CommissionSettings = CommissionSettings()) -> DataFrame:
+    """A month's commission rows with payment costs, open affiliate adjustments, and the carry-over of stored
     commission entries. Detail tables are written, and the adjustments linked to their commission rows.
     With ``name``, a rerun keeps that table's approved rows."""
-    t = Tables(spark, root)
     costs = stored_costs(t)
     before = t.ledger_entry.where((F.col("kind") == "commission") & (F.col("period.period_end") == F.lit(period[0]))
                                   & (F.col("period.period_start") == F.add_months(F.lit(period[0]), -1))).select(
         *C.PAYOUT_KEY, F.col("amount").alias("rollover_next_month"), F.col("status").alias("commission_status"), "period.total_members")
     daily = storage.stage(daily_partials(t, window=period), fresh_dir(spark, "period-partials"))
-    name = run_periods(spark, t, [period], daily=daily, costs=costs, name=name, previous=before)
+    name = run_periods(spark, t, [period], daily=daily, costs=costs, name=name, previous=before, cfg=cfg)
     write_details(spark, t, name, daily, period, MONTHLY, costs)
     rows = spark.table(name).where(F.col("from_transaction_date") == F.lit(period[0]))
     linked = FEES.adjustment_backlink(costs.affiliate_adjustments.withColumn("commission_id", F.col("commission_id").cast("string")), rows)
     storage.create_table(linked, fresh_name("cm_affiliate_adjustment"), fresh_dir(spark, "linked-adjustments"))
+    return rows
+
+
+def run_commission_across_currencies(spark: SparkSession, root: str, period: tuple = JANUARY) -> DataFrame:
+    """A month's commission with one tier for each affiliate over all its currencies."""
+    rows = month_with_costs(spark, Tables(spark, root), period, cfg=CommissionSettings(merge_currencies=True))
+    whole = F.sum("net_company_win_loss").over(Window.partitionBy("affiliate_id")).cast(C.MONEY)
+    return rows.select(*C.PAYOUT_KEY, "net_company_win_loss", whole.alias("affiliate_net"), "tier", "total_amount", "grand_total",
+                       "rollover_next_month", "commission_status")
+
+
+def run_affiliate_commission_with_fees(spark: SparkSession, root: str, period: tuple = JANUARY,
+                                       name: str | None = None) -> DataFrame:
+    """A month's commission with payment costs, adjustments and carry-over."""
+    rows = month_with_costs(spark, Tables(spark, root), period, name)
     return rows.select(*C.PAYOUT_KEY, "usd_rate", "total_stake", "company_win_loss", "expenses", "other_fee",
                        "total_members_stake", "total_adjustment", "previous_settlement", "platform_fee", "net_company_win_loss",
                        "total_amount", "grand_total", "rollover_next_month", "commission_status", "payment_status")
