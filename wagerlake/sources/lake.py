@@ -17,6 +17,10 @@ GRAINS = {
 }
 
 
+#: Ids that a lookup hands to the scan.
+FEW_IDS = 1000
+
+
 def with_grain(df: DataFrame, grain: str, ts: str = "bet_time") -> DataFrame:
     t = F.col(ts)
     cols = {"year": F.year(t), "quarter": F.quarter(t), "month": F.month(t), "day": F.dayofmonth(t)}
@@ -42,6 +46,15 @@ def lake_scan(spark: SparkSession, path: str, lo: dt.datetime, hi: dt.datetime,
         .where((F.col(ts) >= ts_literal(lo)) & (F.col(ts) < ts_literal(hi)))
 
 
+def write_by_id(wagers: DataFrame, path: str, id_width: int = JSON_ID_WIDTH, row_group_bytes: int = 16 * 1024 * 1024) -> None:
+    """Writes wagers for lookups by id: partitioned by id range, sorted by id, with a Bloom filter of the ids in
+    each row group. Ids that a row group lacks then cost nothing but its filter."""
+    (wagers.withColumn("bet_id_range", bet_id_range("bet_id", id_width))
+     .hint("rebalance", "bet_id_range").sortWithinPartitions("bet_id_range", "bet_id")
+     .write.option("parquet.bloom.filter.enabled#bet_id", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+     .option("parquet.block.size", row_group_bytes).partitionBy("bet_id_range").parquet(path))
+
+
 def write_layouts(spark: SparkSession, wagers: DataFrame, root: str, id_width: int = JSON_ID_WIDTH,
                   buckets: int = 8, player: str = "player_name", name_prefix: str | None = None) -> dict[str, str]:
     """Keeps three copies of the store for its three lookups; returns their paths or names.
@@ -55,9 +68,7 @@ def write_layouts(spark: SparkSession, wagers: DataFrame, root: str, id_width: i
     from wagerlake.session import fresh_name
 
     by_id = f"{root}/by_id"
-    (wagers.withColumn("bet_id_range", bet_id_range("bet_id", id_width))
-     .hint("rebalance", "bet_id_range").sortWithinPartitions("bet_id_range", "bet_id")
-     .write.partitionBy("bet_id_range").parquet(by_id))
+    write_by_id(wagers, by_id, id_width)
     by_month = f"{root}/by_month"
     (wagers.withColumn("year_month", year_month(F.col("bet_time")))
      .hint("rebalance", "year_month").sortWithinPartitions("year_month", "bet_time", "bet_id")
@@ -78,9 +89,17 @@ def read_layouts(spark: SparkSession, layouts: dict[str, str], columns: list[str
 
 
 def lookup_by_id(store: DataFrame, keys: DataFrame, id_width: int = JSON_ID_WIDTH) -> DataFrame:
-    """Stored rows of a batch of ids. The keys carry their id range, so the join on
-    (range, id) lets dynamic partition pruning skip ranges the batch does not touch."""
+    """Stored rows of a batch of ids.
+
+    Up to ``FEW_IDS`` ids go into the scan's filter, which skips row groups by their Bloom filters.
+    More are joined; they carry their id range, so the join on (range, id) lets
+    dynamic partition pruning skip ranges the batch does not touch.
+    """
     k = keys.select("bet_id").distinct().withColumn("bet_id_range", bet_id_range("bet_id", id_width))
+    few = k.where(F.col("bet_id").isNotNull()).limit(FEW_IDS + 1).collect()
+    if len(few) <= FEW_IDS:
+        ranges, ids = {r["bet_id_range"] for r in few}, [r["bet_id"] for r in few]
+        return store.where(F.col("bet_id_range").isin(*ranges) & F.col("bet_id").isin(*ids)) if few else store.where("false")
     return store.join(k, ["bet_id_range", "bet_id"], "left_semi")
 
 
