@@ -96,3 +96,16 @@ def test_commission_carries_costs_adjustments_and_stored_entries(spark, data_dir
         assert abs(float(r.expenses) - costs.get(key, 0) * float(r.usd_rate)) < 0.001
         assert r.previous_settlement == carried.get(key, 0)
     assert any(r.total_adjustment for r in found) and any(r.other_fee for r in found) and any(r.previous_settlement for r in found)
+
+
+def test_adjustments_are_linked_to_their_commission(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    found = commission.month_with_costs(spark, t, commission.JANUARY)
+    paid = {(r.affiliate_id, r.currency): (r.id, r.total_adjustment) for r in commission.due_rows(spark, found).collect()}
+    linked = spark.table(found.adjustments).where("commission_id LIKE '%:20240101:%'").collect()
+    sums = {}
+    for r in linked:
+        assert paid[r.affiliate_id, r.currency][0] == r.commission_id
+        sums[r.affiliate_id, r.currency] = sums.get((r.affiliate_id, r.currency), 0) + (r.amount if r.transaction_type == 3 else -r.amount)
+    assert {k for k, (_, total) in paid.items() if total} <= set(sums)
+    assert all(spark.catalog.tableExists(name) for name in (found.wagers, found.summary, found.fees))

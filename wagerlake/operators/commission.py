@@ -224,19 +224,24 @@ def previous_settlement(previous: DataFrame, counts: DataFrame | None, terms: Da
             .select(*PAYOUT_KEY, F.col("rollover_next_month").cast(MONEY).alias("previous_settlement")))
 
 
-def affiliate_adjustments(adjustments: DataFrame, cfg: CommissionSettings = CommissionSettings()) -> DataFrame:
-    """Unclaimed approved credits (type 3) minus debits (type 4) per affiliate and currency,
-    in USD, with the comma-joined adjustment ids in id order."""
-    t = F.col("transaction_type")
-    signed = F.when(t == 3, F.col("amount")).when(t == 4, -F.col("amount"))
-    rows = adjustments.where((F.col("status") == 2) & ~F.coalesce(F.col("claimed"), F.lit(False))
-                             & t.isin(3, 4))
-    return (rows.groupBy(*PAYOUT_KEY)
-            .agg(_sum0_expr(signed).alias("_local"),
-                 F.array_join(F.sort_array(F.collect_list(F.col("id").cast("bigint"))), ",")
-                 .alias("adjustment_ids"))
-            .select(*PAYOUT_KEY, M.money(F.col("_local") * usd_rate(F.col("currency"), cfg.usd_rates))
-                    .alias("total_adjustment"), "adjustment_ids"))
+def open_adjustments(adjustments: DataFrame) -> DataFrame:
+    """Approved credits (type 3) and debits (type 4) of affiliates that no payout has claimed."""
+    return adjustments.where((F.col("status") == 2) & ~F.coalesce(F.col("claimed"), F.lit(False))
+                             & F.col("transaction_type").isin(3, 4))
+
+
+def affiliate_adjustments(adjustments: DataFrame, cfg: CommissionSettings = CommissionSettings(),
+                          list_ids: bool = True) -> DataFrame:
+    """Open credits minus debits per affiliate and currency, in USD.
+
+    ``adjustment_ids`` lists them comma-joined in id order, for exports. It gathers each affiliate's ids in one
+    task, so commission runs go without and use ``fees.adjustment_links``.
+    """
+    signed = F.when(F.col("transaction_type") == 3, F.col("amount")).otherwise(-F.col("amount"))
+    ids = [F.array_join(F.sort_array(F.collect_list(F.col("id").cast("bigint"))), ",").alias("adjustment_ids")] if list_ids else []
+    total = M.money(F.col("_local") * usd_rate(F.col("currency"), cfg.usd_rates)).alias("total_adjustment")
+    return (open_adjustments(adjustments).groupBy(*PAYOUT_KEY).agg(_sum0_expr(signed).alias("_local"), *ids)
+            .select(*PAYOUT_KEY, total, *["adjustment_ids"] * list_ids))
 
 
 def _sum0_expr(c: Column) -> Column:

@@ -10,7 +10,7 @@ is computed in parallel.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -106,7 +106,7 @@ class PaymentCosts:
     def ledger_adjustments(self, cfg: CommissionSettings) -> DataFrame | None:
         if self.affiliate_adjustments is None:
             return None
-        return C.affiliate_adjustments(self.affiliate_adjustments, cfg)
+        return C.affiliate_adjustments(self.affiliate_adjustments, cfg, list_ids=False)
 
 
 # --- queries ---------------------------------------------------------------------------
@@ -241,13 +241,15 @@ def due_until(spark: SparkSession, run_date: dt.date, frequency: str, since: dt.
 
 @dataclass(frozen=True)
 class CommissionTables:
-    """Names of a run's tables: the commission rows of all periods, and the due period's details."""
+    """Names of a run's tables: the commission rows of all periods, and the due period's details. ``adjustments``
+    holds the affiliates' adjustments with the commission rows that they are in."""
 
     commission: str
     period: tuple
     wagers: str
     summary: str
     fees: str | None
+    adjustments: str | None = None
 
 
 def commission_run(spark: SparkSession, t: Tables, run_date: dt.date, frequency: str = MONTHLY,
@@ -270,6 +272,11 @@ def commission_run(spark: SparkSession, t: Tables, run_date: dt.date, frequency:
     return write_details(spark, t, name, daily, periods[-1], frequency, costs)
 
 
+def due_rows(spark: SparkSession, found: CommissionTables) -> DataFrame:
+    """The commission rows of a run's due period."""
+    return spark.table(found.commission).where(F.col("from_transaction_date") == F.lit(found.period[0]))
+
+
 def write_details(spark: SparkSession, t: Tables, name: str, daily: DataFrame, period: tuple, frequency: str,
                   costs: PaymentCosts | None) -> CommissionTables:
     """Writes the wager, summary and fee details of a period whose commission rows are in ``name``."""
@@ -295,7 +302,7 @@ def run_affiliate_commission(spark: SparkSession, root: str, run_date: dt.date =
                              frequency: str = MONTHLY, costs: PaymentCosts | None = None) -> DataFrame:
     """The commission rows due on ``run_date``, with what earlier periods carry over."""
     found = commission_run(spark, Tables(spark, root), run_date, frequency, costs)
-    return spark.table(found.commission).where(F.col("from_transaction_date") == F.lit(found.period[0]))
+    return due_rows(spark, found)
 
 
 def stored_costs(t: Tables) -> PaymentCosts:
@@ -310,8 +317,8 @@ def stored_costs(t: Tables) -> PaymentCosts:
 
 
 def month_with_costs(spark: SparkSession, t: Tables, period: tuple, name: str | None = None,
-                     cfg: CommissionSettings = CommissionSettings()) -> DataFrame:
-    """A month's commission rows with payment costs, open affiliate adjustments, and the carry-over of stored
+                     cfg: CommissionSettings = CommissionSettings()) -> CommissionTables:
+    """A month's commission with payment costs, open affiliate adjustments, and the carry-over of stored
     commission entries. Detail tables are written, and the adjustments linked to their commission rows.
     With ``name``, a rerun keeps that table's approved rows."""
     costs = stored_costs(t)
@@ -320,16 +327,17 @@ def month_with_costs(spark: SparkSession, t: Tables, period: tuple, name: str |
         *C.PAYOUT_KEY, F.col("amount").alias("rollover_next_month"), F.col("status").alias("commission_status"), "period.total_members")
     daily = storage.stage(daily_partials(t, window=period), fresh_dir(spark, "period-partials"))
     name = run_periods(spark, t, [period], daily=daily, costs=costs, name=name, previous=before, cfg=cfg)
-    write_details(spark, t, name, daily, period, MONTHLY, costs)
-    rows = spark.table(name).where(F.col("from_transaction_date") == F.lit(period[0]))
-    linked = FEES.adjustment_backlink(costs.affiliate_adjustments.withColumn("commission_id", F.col("commission_id").cast("string")), rows)
-    storage.create_table(linked, fresh_name("cm_affiliate_adjustment"), fresh_dir(spark, "linked-adjustments"))
-    return rows
+    found = write_details(spark, t, name, daily, period, MONTHLY, costs)
+    adjustments = costs.affiliate_adjustments.withColumn("commission_id", F.col("commission_id").cast("string"))
+    linked = FEES.linked_adjustments(adjustments, FEES.adjustment_links(adjustments, due_rows(spark, found)))
+    found = replace(found, adjustments=fresh_name("cm_affiliate_adjustment"))
+    storage.create_table(linked, found.adjustments, fresh_dir(spark, "linked-adjustments"))
+    return found
 
 
 def run_commission_across_currencies(spark: SparkSession, root: str, period: tuple = JANUARY) -> DataFrame:
     """A month's commission with one tier for each affiliate over all its currencies."""
-    rows = month_with_costs(spark, Tables(spark, root), period, cfg=CommissionSettings(merge_currencies=True))
+    rows = due_rows(spark, month_with_costs(spark, Tables(spark, root), period, cfg=CommissionSettings(merge_currencies=True)))
     whole = F.sum("net_company_win_loss").over(Window.partitionBy("affiliate_id")).cast(C.MONEY)
     return rows.select(*C.PAYOUT_KEY, "net_company_win_loss", whole.alias("affiliate_net"), "tier", "total_amount", "grand_total",
                        "rollover_next_month", "commission_status")
@@ -338,7 +346,7 @@ def run_commission_across_currencies(spark: SparkSession, root: str, period: tup
 def run_affiliate_commission_with_fees(spark: SparkSession, root: str, period: tuple = JANUARY,
                                        name: str | None = None) -> DataFrame:
     """A month's commission with payment costs, adjustments and carry-over."""
-    rows = month_with_costs(spark, Tables(spark, root), period, name)
+    rows = due_rows(spark, month_with_costs(spark, Tables(spark, root), period, name))
     return rows.select(*C.PAYOUT_KEY, "usd_rate", "total_stake", "company_win_loss", "expenses", "other_fee",
                        "total_members_stake", "total_adjustment", "previous_settlement", "platform_fee", "net_company_win_loss",
                        "total_amount", "grand_total", "rollover_next_month", "commission_status", "payment_status")

@@ -11,6 +11,8 @@ from wagerlake.functions.fingerprint import statement_fingerprint
 from wagerlake.operators import reconcile as REC
 from wagerlake.operators.ids import consecutive_ids
 from wagerlake.operators.maintenance import statement_match_update
+from wagerlake.operators.payouts import withdrawal_turnover
+from wagerlake.operators.products import wagers_of
 from wagerlake.session import fresh_dir, fresh_name
 from wagerlake.sources import feeds, paging, storage
 from wagerlake.sources.tables import Tables
@@ -188,3 +190,21 @@ def run_paged_feed_scan(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     known = statement_fingerprint(t.online_bank_data).select("bank_account_id", "hash_id")
     return paging.paged_feed_scan(spark, routed_accounts(t), paging.recorded_fetch(t.bank_page), known)
+
+
+def run_deposit_review_queue(spark: SparkSession, root: str, lo: dt.date = dt.date(2024, 1, 1),
+                             hi: dt.date = dt.date(2024, 4, 3)) -> DataFrame:
+    """Near matches among the deposits and lines that a reconciliation leaves open, for staff to settle by hand."""
+    t = Tables(spark, root)
+    pending = storage.stage(REC.pending_deposits(t.deposit, t.bank_account, t.bank, t.online_bank_data), fresh_dir(spark, "pending"))
+    lines = REC.open_statement_lines(t.online_bank_data, lo, hi)
+    matches = storage.stage(REC.deposit_match(pending, lines), fresh_dir(spark, "matches"))
+    return REC.near_matches(pending.join(matches.select(F.col("deposit_id").alias("id")), "id", "left_anti"),
+                            lines.join(matches.select(F.col("line_id").alias("id")), "id", "left_anti"))
+
+
+def run_withdrawal_turnover_check(spark: SparkSession, root: str) -> DataFrame:
+    """What members staked between their last deposit and a payout, as a multiple of the deposit."""
+    t = Tables(spark, root)
+    bets = wagers_of(["pgsoft", "saba"], t, profiles=["reward"]).select("login_name", "bet_time", "stake")
+    return withdrawal_turnover(t.ledger_entry.where("kind = 'withdrawal'"), t.deposit.where("status = 2"), bets, t.members)

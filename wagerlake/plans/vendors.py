@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagerlake.operators import commission as C
@@ -35,6 +35,19 @@ def run_product_union_all(spark: SparkSession, root: str) -> DataFrame:
     return wagers_of(ALL_PRODUCTS, VendorTables(Tables(spark, root)), registry=ALL_PRODUCTS)
 
 
+def run_product_revenue_report(spark: SparkSession, root: str) -> DataFrame:
+    """The company's revenue, stake and active players per product, calendar month (UTC) and currency, and the
+    product's share of the month's revenue in that currency."""
+    rows = wagers_of(ALL_PRODUCTS, VendorTables(Tables(spark, root)), registry=ALL_PRODUCTS, profiles=["commission"])
+    per_player = rows.groupBy("product", F.trunc("bet_time", "month").alias("month"), "currency", "login_name").agg(
+        F.sum("stake").alias("stake"), F.sum("win_loss").alias("win_loss"))
+    totals = per_player.groupBy("product", "month", "currency").agg(
+        (-F.coalesce(F.sum("win_loss"), F.lit(0))).cast(C.MONEY).alias("revenue"), F.coalesce(F.sum("stake"), F.lit(0)).cast(C.MONEY).alias("stake"),
+        F.count(F.lit(1)).alias("active_players"))
+    whole = F.sum("revenue").over(Window.partitionBy("month", "currency"))
+    return totals.withColumn("revenue_share", F.try_divide(F.col("revenue").cast("double"), whole.cast("double")))
+
+
 def _wagers(name: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return wagers_of([name], VendorTables(Tables(spark, root)), registry=ALL_PRODUCTS)
