@@ -109,3 +109,16 @@ def test_adjustments_are_linked_to_their_commission(spark, data_dir):
         sums[r.affiliate_id, r.currency] = sums.get((r.affiliate_id, r.currency), 0) + (r.amount if r.transaction_type == 3 else -r.amount)
     assert {k for k, (_, total) in paid.items() if total} <= set(sums)
     assert all(spark.catalog.tableExists(name) for name in (found.wagers, found.summary, found.fees))
+
+
+def test_revenue_report_adds_up(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    report = vendors.run_product_revenue_report(spark, folder).collect()
+    assert {r["product"] for r in report} == set(PRODUCTS)
+    union = vendors.run_product_union_all(spark, folder).where("profile = 'commission'")
+    stake, win_loss = union.agg(F.sum("stake"), F.sum("win_loss")).first()
+    assert sum(r.stake for r in report) == stake and sum(r.revenue for r in report) == -win_loss
+    shares = {}
+    for r in report:
+        shares[r.month, r.currency] = shares.get((r.month, r.currency), 0) + r.revenue_share
+    assert all(abs(s - 1) < 1e-9 for s in shares.values())
