@@ -109,19 +109,37 @@ def test_repeated_and_missing_ids_keep_one_row_of_a_class(spark):
     assert [r.doc_id for r in kept] == [7]
 
 
-def test_seats_go_to_the_highest_quotients():
-    shares = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.0}
-    for seats in (0, 1, 7, 100, 101):
-        want = dict.fromkeys(shares, 0)
-        for _ in range(seats):
-            want[max(shares, key=lambda k: shares[k] / (2 * want[k] + 1))] += 1
-        assert mixing.apportion(shares, seats) == want
-
-
-def test_targets_stop_at_twice_a_source():
-    got = mixing.targets({"b": 100, "a": 10, None: 50}, (5, 2, 1), 1.5, 2.0)
-    # 240 words: a may give 20 at most; b and the rows without a source share 220 as 2 to 1, and the latter give 73.3
-    assert got == {"a": 20.0, "b": pytest.approx(440 / 3), None: pytest.approx(220 / 3)}
+def test_blocks_go_to_the_highest_quotients(spark):
+    """A source's shards get blocks one by one; no shard gives more than twice what it has."""
+    draw, rows, want = random.Random(2), [], {}
+    for source in range(30):
+        words_of = [draw.choice([0, 300, 1000, draw.randrange(60_000), 45_000]) for _ in range(draw.randint(1, 40))]
+        run = int(sum(words_of) * draw.choice([0, 0.3, 1, 1.7, 2]))
+        blocks, given = run // 1000, [0] * len(words_of)
+        for _ in range(blocks):
+            open_ = [i for i, w in enumerate(words_of) if (given[i] + 1) * 1000 <= 2 * w]
+            if open_:
+                given[max(open_, key=lambda i: (words_of[i] / (2 * given[i] + 1), -i))] += 1
+        want |= {(source, i): given[i] for i in range(len(words_of))}
+        rows += [(source, i, w, sum(words_of), run, blocks) for i, w in enumerate(words_of)]
+    shards = spark.createDataFrame(rows, "mix_key long, mix_shard long, mix_words long, words long, mix_run long, mix_blocks long")
+    runs, taken = {r[0]: r[4] for r in rows}, defaultdict(int)
+    parts = 0
+    for r in mixing.quotas(shards, 2.0).collect():
+        over = r.mix_take - 1000 * want[r.mix_key, r.mix_shard]
+        assert 0 <= over and r.mix_take <= 2 * r.mix_words
+        parts += over > 0
+        taken[r.mix_key] += r.mix_take
+    assert taken == runs and parts < 200
+
+
+def test_targets_stop_at_twice_a_source(spark):
+    sources = spark.createDataFrame([("b", 100), ("a", 10), (None, 50)], "source string, words long")
+    got = {r.source: r.target for r in mixing.targets(sources, (1, 5, 2), 1.5, 2.0).collect()}
+    # 240 words: a may give 20 at most; b and the rows without a source share 220 as 5 to 2, and the latter give 62.9
+    assert got == {"a": 20.0, "b": pytest.approx(1100 / 7), None: pytest.approx(440 / 7)}
+    with_room = {r.source: r.target for r in mixing.targets(sources, (5, 2, 1), 1.5, 2.0).collect()}
+    assert with_room == {"a": 20.0, "b": pytest.approx(440 / 3), None: pytest.approx(220 / 3)}
 
 
 def test_mix_takes_what_it_says(spark):

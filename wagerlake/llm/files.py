@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagerlake.session import fresh_dir
 
@@ -73,6 +74,13 @@ def _system(address: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
 
 
+def by_place(index: DataFrame, task_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """The records of an index (file, offset, length) in the order of their places, dealt to tasks by their bytes
+    and not by the size of the index."""
+    size = index.agg(F.sum("length")).first()[0] or 0
+    return index.repartitionByRange(-(-size // task_bytes) or 1, "file", "offset").sortWithinPartitions("file", "offset")
+
+
 def create(folder: str, suffix: str):
     """Opens a new file of a name of its own in ``folder``; returns its address and the open file."""
     system, path = _system(folder)

@@ -16,8 +16,8 @@ every run of characters that aren't letters counts as one space.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0.
 Training takes a bounded sample, the different texts with the smallest hashes,
-of each label, and of long texts the beginning; labels that are null, or on too
-few different texts to learn from, aren't learned. If no label is left, every
+of each label, and of long texts a piece from anywhere in them; labels that are null, or on
+too few different texts to learn from, aren't learned. If no label is left, every
 text is ``und``. A model holds 256 KB for each language.
 """
 
@@ -113,9 +113,10 @@ def held_out(id_col: str = "doc_id") -> Column:
 def sample(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", per_label: int = 300,
            least: int = 5, most: int = 60_000, longest: int = 20_000) -> list[tuple[str, str]]:
     """Different texts with their labels, in random order: at most ``per_label`` of each label that has ``least``,
-    and fewer of each if all labels together would have more than ``most``. Texts are cut to ``longest`` characters,
-    so the sample's size is bounded."""
-    rows = (labelled.select(F.substring(text_col, 1, longest).alias("text"), F.col(label_col).alias("label"))
+    and fewer of each if all labels together would have more than ``most``. Of a longer text a piece of ``longest``
+    characters is taken, whose place its hash decides, so the sample's size is bounded."""
+    start = F.pmod(F.xxhash64(text_col), F.greatest(F.length(text_col) - longest + 1, F.lit(1))).cast("int") + 1
+    rows = (labelled.select(F.substring(text_col, start, F.lit(longest)).alias("text"), F.col(label_col).alias("label"))
             .where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text")))
     counts = rows.select("label", "hash").distinct().groupBy("label").count().where(F.col("count") >= least).collect()
     if not counts:
@@ -142,11 +143,12 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
     """The input's columns with ``lang_pred`` and ``score``, 0 to 1 and larger the clearer the case."""
     spark = docs.sparkSession
     hold_batches(spark)
-    shared = spark.sparkContext.broadcast(model)  # languages times n-gram columns: of bounded size
+    # languages times n-gram columns: of bounded size. As plain values, since executors may lack this package
+    shared = spark.sparkContext.broadcast((model.languages, model.weights))
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        found = shared.value
+        found = Model(*shared.value)
         names = np.array([*found.languages, UNKNOWN], dtype=object)
         for texts in batches:
             texts = texts.fillna("").tolist()

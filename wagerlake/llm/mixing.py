@@ -2,14 +2,16 @@
 
 The mix has a given number of words. Sources share it by weight, but none
 gives more than a set multiple of what it has; what is over goes to the others.
-The Sainte-Laguë method (highest quotients of 1, 3, 5, ...) turns these targets
-into whole numbers of equal blocks. A block is one word, so a source gets its
-target however small it is beside the others. The documents of a source lie in
-a seeded order on a circle, and its blocks are taken one after the other from a
-seeded start, so nearly all documents are taken whole, once or more often.
+The Sainte-Laguë method turns these targets into whole numbers of blocks of
+1,000 words. A source's blocks are then shared out among its shards in the same
+way, to the highest quotients of 1, 3, 5, ..., so each shard has a quota before
+any document is chosen. What a target leaves over is taken as part of a block,
+so a source gets its target however small it is.
 
-A circle is made of shards, so that no task orders a whole source. Only totals
-by source are held by the driver.
+The documents of a shard lie in a seeded order on a circle, and its blocks
+are taken one after the other from a seeded one on, so nearly all documents are taken
+whole, once or more often. No task orders a whole source, and no list of
+sources leaves Spark.
 
 Defined results: a null text and one of white space have no words and are never
 taken; rows without a source form a source of their own, the last one; repeated
@@ -19,55 +21,75 @@ input with the names of the added ones are replaced.
 
 from __future__ import annotations
 
-import heapq
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagerlake.llm.files import staged
+from wagerlake.operators.ids import consecutive_ids
+
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
-#: Documents of a source that one shard of its circle holds, on average at most.
-SHARD_ROWS = 1000
+#: Words of a block, and documents that one shard holds, on average at most.
+BLOCK_WORDS, SHARD_ROWS = 1000, 1000
 
 
-def targets(sizes: dict, weights: Sequence[float], share: float, most: float) -> dict:
-    """Words to take from each source: ``share`` of all words by weight, ``most`` times its size at most.
+def targets(sources: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """``sources`` (source, words) with ``mix_key``, their place in code point order, None last, and ``target``:
+    ``share`` of all words by weight, ``most`` times a source's words at most. Weights repeat over the places.
 
-    Weights repeat over the sources in code point order, None last.
+    The words that a weight of 1 gets are raised until the targets add up; sources that are full by then stay so.
+    """
+    placed = consecutive_ids(sources, [F.col("source").asc_nulls_last()], 0, "mix_key")
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), (F.col("mix_key") % len(weights)).cast("int"))
+    placed = staged(placed.withColumns({"weight": weight, "full": F.lit(float(most)) * F.col("words")}), "mix-sources")
+    wanted = share * (placed.agg(F.sum("words")).first()[0] or 0)
+    each = 0.0
+    while True:
+        is_open = F.col("weight") * each < F.col("full")
+        taken, open_weight = placed.agg(F.sum(F.when(~is_open, F.col("full"))), F.sum(F.when(is_open, F.col("weight")))).first()
+        raised = (wanted - (taken or 0.0)) / open_weight if open_weight else each
+        if raised <= each * (1 + 1e-12):
+            break
+        each = raised
+    return placed.withColumn("target", F.least(F.col("weight") * each, F.col("full"))).drop("weight", "full")
+
+
+def whole_words(sources: DataFrame, most: float, group: int = 10_000) -> DataFrame:
+    """``sources`` with ``mix_run``, their ``target`` as a whole number. Targets are added up and each sum is rounded, so
+    that all together have the mix's size, however many sources there are."""
+    exact = F.col("target").cast("decimal(28,6)")  # sums then don't depend on their order
+    rows = sources.withColumn("group", F.floor(F.col("mix_key") / group))
+    ahead = Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = rows.groupBy("group").agg(F.sum(exact).alias("sum")).select("group", F.coalesce(F.sum("sum").over(ahead), F.lit(0)).alias("ahead"))
+    upto = F.col("ahead") + F.sum(exact).over(Window.partitionBy("group").orderBy("mix_key"))
+    run = F.least(F.round(upto) - F.round(upto - exact), F.floor(F.lit(float(most)) * F.col("words")))
+    return rows.join(groups, "group").withColumn("mix_run", run.cast("long")).drop("group", "ahead")
+
+
+def quotas(shards: DataFrame, most: float) -> DataFrame:
+    """``shards`` (mix_key, mix_shard, mix_words, and their source's words, mix_blocks and mix_run) with ``mix_take``, the words to take.
+
+    A source's blocks go one by one to the shard with the highest quotient of its words and 1, 3, 5, ...; only
+    the seats around a shard's even share are compared, since it is sure of the ones before. What the
+    source's run of words has over its blocks goes to the first shards with room.
     """
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    found, left, open_ = {}, share * sum(sizes.values()), set(order)
-    while open_:
-        each = left / sum(weight[s] for s in open_)
-        full = [s for s in order if s in open_ and each * weight[s] > most * sizes[s]]
-        for s in full or [s for s in order if s in open_]:
-            found[s] = float(most * sizes[s] if full else each * weight[s])
-            open_.discard(s)
-        left -= sum(found[s] for s in full)
-    return found
-
-
-def apportion(shares: dict, seats: int) -> dict:
-    """``seats`` shared out by the Sainte-Laguë method: to the highest of the quotients share / 1, 3, 5, ..."""
-    total = sum(shares.values())
-    if total <= 0:
-        return dict.fromkeys(shares, 0)
-    given = {k: int(seats * v / total + 0.5) for k, v in shares.items()}  # right but for a few seats
-    rank = {k: i for i, k in enumerate(shares)}
-    while (missing := seats - sum(given.values())) != 0:
-        if missing > 0:
-            queue = [(-v / (2 * given[k] + 1), rank[k], k) for k, v in shares.items()]
-            for _, _, k in heapq.nsmallest(missing, queue):
-                given[k] += 1
-        else:
-            queue = [(v / (2 * given[k] - 1), -rank[k], k) for k, v in shares.items() if given[k]]
-            for _, _, k in heapq.nsmallest(-missing, queue):
-                given[k] -= 1
-    return given
+    source = Window.partitionBy("mix_key")
+    even = F.floor(F.col("mix_blocks") * F.col("mix_words") / F.greatest("words", F.lit(1)))
+    room = F.floor(F.lit(float(most)) * F.col("mix_words"))
+    rows = shards.withColumns({"sure": F.greatest(even - 2, F.lit(0)), "last": F.least(even + 3, F.floor(room / BLOCK_WORDS))})
+    seats = (rows.withColumn("left", F.col("mix_blocks") - F.sum("sure").over(source))
+             .where("last > sure").withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, F.col("last")))))
+    nth = F.row_number().over(source.orderBy((F.col("mix_words") / (2 * F.col("seat") - 1)).desc(), "mix_shard"))
+    won = seats.withColumn("nth", nth).where("nth <= left").groupBy("mix_key", "mix_shard").agg(F.count("*").alias("won"))
+    rows = rows.join(won, ["mix_key", "mix_shard"], "left").withColumn(
+        "blocks", (F.col("sure") + F.coalesce("won", F.lit(0))) * BLOCK_WORDS).withColumn("room", room - F.col("blocks"))
+    over = F.col("mix_run") - F.sum("blocks").over(source)
+    before = F.sum("room").over(source.orderBy("mix_shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("room")
+    part = F.greatest(F.lit(0), F.least(F.col("room"), over - before))
+    return rows.withColumn("mix_take", F.col("blocks") + part).select("mix_key", "mix_shard", "mix_words", "mix_take")
 
 
 def _words_before(point: Column, start: Column, size: Column, circle: Column) -> Column:
@@ -81,37 +103,31 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: flo
     """The input's columns with ``size`` (words), ``source_size``, ``target`` (both of the source),
     ``taken`` (words the mix takes, repeats counted) and ``first_word`` (where a part begins)."""
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    found = docs.groupBy(F.col(source_col).alias("source")).agg(F.count("*").alias("n"), F.sum(size).alias("words")).collect()
-    sizes = {r["source"]: r["words"] for r in found}
-    target = targets(sizes, weights, share, most)
-    run = apportion(target, round(sum(target.values())))
-    plan = [(s, i, -(-r["n"] // SHARD_ROWS), sizes[s], target[s], min(run[s], math.floor(most * sizes[s])))
-            for i, r in enumerate(found) for s in [r["source"]]]
-    kind = docs.schema[source_col].dataType.simpleString()
-    plan = docs.sparkSession.createDataFrame(
-        plan, f"mix_source {kind}, mix_key int, mix_shards int, source_size long, target double, mix_run long")
-
+    sources = docs.groupBy(F.col(source_col).alias("source")).agg(F.count("*").alias("n"), F.sum(size).alias("words"))
+    # a target divided by the block, rounded, is what the highest quotients give when blocks have this size
+    blocks = F.least(F.round(F.col("target") / BLOCK_WORDS), F.floor(F.col("mix_run") / BLOCK_WORDS)).cast("long")
+    plan = whole_words(targets(sources, weights, share, most), most).withColumns(
+        {"mix_blocks": blocks, "mix_shards": F.ceil(F.col("n") / SHARD_ROWS).cast("int")})
+    plan = staged(plan, "mix-plan")
+
+    of_source = plan.select(F.col("source").alias("mix_source"), "mix_key", "mix_shards", F.col("words").alias("source_size"), "target")
     rows = (docs.withColumns({"size": size, "mix_order": F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))})
             .drop("source_size", "target")
-            .join(F.broadcast(plan), F.col(source_col).eqNullSafe(F.col("mix_source")))
+            .join(of_source, F.col(source_col).eqNullSafe(F.col("mix_source")))
             .withColumn("mix_shard", F.pmod("mix_order", "mix_shards")))
     shard = ["mix_key", "mix_shard"]
-    # where each shard begins on its source's circle, and each document in its shard
-    shards = rows.groupBy(*shard).agg(F.sum("size").alias("mix_words"))
-    so_far = Window.partitionBy("mix_key").orderBy("mix_shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shards = shards.select(*shard, (F.sum("mix_words").over(so_far) - F.col("mix_words")).alias("mix_before"))
+    shards = rows.groupBy(*shard).agg(F.sum("size").alias("mix_words")).join(plan.select("mix_key", "words", "mix_run", "mix_blocks"), "mix_key")
     row = Window.partitionBy(*shard).orderBy("mix_order", id_col, "size")
     start = F.sum("size").over(row.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
-    placed = (rows.withColumn("mix_start", start).join(shards, shard)
-              .withColumn("mix_start", F.col("mix_start") + F.col("mix_before")))
+    placed = rows.withColumn("mix_start", start).join(staged(quotas(shards, most), "mix-quotas"), shard)
 
-    circle = F.greatest("source_size", F.lit(1))
-    begin = F.pmod(F.xxhash64(F.lit(seed), F.lit("start"), "mix_source"), circle)
+    circle = F.greatest("mix_words", F.lit(1))
+    begin = BLOCK_WORDS * F.pmod(F.xxhash64(F.lit(seed), F.lit("start"), *shard), F.greatest(F.floor(circle / BLOCK_WORDS), F.lit(1)))
     at = [F.col("mix_start"), F.col("size"), circle]
-    taken = _words_before(begin + F.col("mix_run"), *at) - _words_before(begin, *at)
+    taken = _words_before(begin + F.col("mix_take"), *at) - _words_before(begin, *at)
     inside = (begin >= F.col("mix_start")) & (begin < F.col("mix_start") + F.col("size"))
     return (placed.withColumns({"taken": taken.cast("long"), "first_word": F.when(inside, begin - F.col("mix_start")).otherwise(0)})
-            .drop("mix_order", "mix_source", "mix_shards", "mix_run", "mix_start", "mix_before", *shard))
+            .drop("mix_order", "mix_source", "mix_shards", "mix_start", "mix_words", "mix_take", *shard))
 
 
 def written_out(mixed: DataFrame, text_col: str = "text") -> DataFrame:

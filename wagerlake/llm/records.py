@@ -171,7 +171,7 @@ def read_records(index: DataFrame) -> DataFrame:
                 found += data
             yield batch.assign(token_ids=[np.frombuffer(x, f"<u{w}").astype("<u4").tobytes() for x, w in zip(found, batch["width"])])
 
-    return index.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInPandas(read, schema)
+    return files.by_place(index).mapInPandas(read, schema)
 
 
 files.ship(__name__)

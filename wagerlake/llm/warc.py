@@ -126,8 +126,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                 yield pd.DataFrame([parse(gzip.decompress(x)) for x in files.read_ranges(address, ranges)],
                                    columns=[c.split()[0] for c in RECORD.split(", ")], dtype=object)
 
-    return (index.select("file", "offset", "length").repartitionByRange("file", "offset")
-            .sortWithinPartitions("file", "offset").mapInPandas(read, RECORD))
+    return files.by_place(index.select("file", "offset", "length")).mapInPandas(read, RECORD)
 
 
 files.ship(__name__)
