@@ -20,10 +20,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without a letter, and fills in languages that aren't given, if any could be learned."""
-    found = language.identify(docs, language.train(docs))
-    known = F.nullif("lang_pred", F.lit(language.UNKNOWN))
-    return (found.where(known.isNotNull() | F.col("text").rlike(r"\p{L}"))
-            .withColumn("lang", F.coalesce("lang", known)).select(*docs.columns))
+    rows = docs.where(F.col("text").rlike(r"\p{L}")).select("text", F.struct("*").alias("row"))
+    found = language.identify(rows, language.train(docs))
+    lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(language.UNKNOWN)))
+    return found.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +38,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes documents, some repeatedly or in part, so that sources have their weights."""
-    mix = mixing.written_out(mixing.mix(docs, SOURCE_WEIGHTS))
-    return mix.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
+    mix = mixing.written_out(mixing.mix(rows, SOURCE_WEIGHTS))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return mix.select(F.col("row").withField("text", F.col("text")).withField("n_chars", length).alias("row")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
