@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from oracle import duck
+from wagerlake.operators import commission as C
 from wagerlake.operators.products import PRODUCTS, product_rows, saba_source
 from wagerlake.plans import commission, rewards, vendors
 from wagerlake.sources import storage
@@ -122,3 +123,23 @@ def test_revenue_report_adds_up(spark, data_dir):
     for r in report:
         shares[r.month, r.currency] = shares.get((r.month, r.currency), 0) + r.revenue_share
     assert all(abs(s - 1) < 1e-9 for s in shares.values())
+
+
+def test_fee_jobs_agree_with_the_stored_entries(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    with duck(folder) as con:
+        costs = {(a, b): c for a, b, c in con.execute(COSTS).fetchall()}
+        charged = con.execute("SELECT count(*) FROM ledger_entry e JOIN members m ON m.id = e.member_id WHERE kind = 'member_adjustment' AND e.status = 2 "
+                              "AND reason.is_charge_to_affiliate AND m.affiliate_id > 0").fetchone()[0]
+        opened = {r[0] for r in con.execute("SELECT id FROM ledger_entry WHERE kind = 'affiliate_adjustment' AND status = 2 AND NOT claimed "
+                                            "AND transaction_type IN (3, 4)").fetchall()}
+    fees = C.fee_split(commission.run_period_fees(spark, folder)).groupBy("affiliate_id", "currency").agg(F.sum("expenses").alias("paid")).collect()
+    found = {(r.affiliate_id, r.currency): r.paid for r in fees if r.paid}
+    assert found.keys() == {k for k, c in costs.items() if c} and all(abs(float(found[k]) - float(costs[k])) < 0.01 for k in found)
+    assert commission.run_chargeable_adjustments(spark, folder).count() == charged > 0
+    parts = [job(spark, folder).count() for job in (commission.run_deposit_fees, commission.run_withdrawal_fees, commission.run_chargeable_adjustments)]
+    assert all(parts) and commission.run_fee_split(spark, folder).count() == sum(parts)
+    named = commission.run_affiliate_adjustments(spark, folder).collect()
+    assert {int(i) for r in named for i in r.adjustment_ids.split(",")} == opened
+    linked = commission.run_adjustment_backlink(spark, folder).where("commission_id LIKE '%:20240101:%'").collect()
+    assert {r.id for r in linked} == opened

@@ -316,6 +316,51 @@ def stored_costs(t: Tables) -> PaymentCosts:
         adjustments=entries("member_adjustment"), affiliate_adjustments=entries("affiliate_adjustment").where("NOT claimed"))
 
 
+def run_deposit_fees(spark: SparkSession, root: str) -> DataFrame:
+    """Fees of paid deposits that members' affiliates bear."""
+    c = stored_costs(Tables(spark, root))
+    return FEES.deposit_fees(c.deposits, c.methods, c.method_currencies, c.members)
+
+
+def run_withdrawal_fees(spark: SparkSession, root: str) -> DataFrame:
+    """Fees of paid withdrawals that members' affiliates bear."""
+    c = stored_costs(Tables(spark, root))
+    return FEES.withdrawal_fees(c.withdrawals, c.methods, c.method_currencies, c.members)
+
+
+def run_chargeable_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Corrections to members' balances that their affiliates bear."""
+    c = stored_costs(Tables(spark, root))
+    return FEES.chargeable_adjustments(c.adjustments, c.reasons, c.members)
+
+
+def run_fee_split(spark: SparkSession, root: str) -> DataFrame:
+    """All fee rows with their deposit, withdrawal and other amounts, and expenses at the fee rate."""
+    return C.fee_split(stored_costs(Tables(spark, root)).fees(None, None))
+
+
+def run_member_daily_fees(spark: SparkSession, root: str) -> DataFrame:
+    """Fee amounts per day and member."""
+    return FEES.member_daily_fees(stored_costs(Tables(spark, root)).fees(None, None))
+
+
+def run_period_fees(spark: SparkSession, root: str, period: tuple = JANUARY) -> DataFrame:
+    """A period's fee amounts per member."""
+    return FEES.period_fees(run_member_daily_fees(spark, root), *period)
+
+
+def run_affiliate_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Open credits less debits per affiliate and currency, with the ids of the entries."""
+    return C.affiliate_adjustments(stored_costs(Tables(spark, root)).affiliate_adjustments)
+
+
+def run_adjustment_backlink(spark: SparkSession, root: str, period: tuple = JANUARY) -> DataFrame:
+    """The open adjustments with the commission rows that name them, one for each affiliate and currency."""
+    adjustments = stored_costs(Tables(spark, root)).affiliate_adjustments
+    rows = C.affiliate_adjustments(adjustments).select(C.commission_id(F.lit(period[0])).alias("id"), "adjustment_ids")
+    return FEES.adjustment_backlink(adjustments.withColumn("commission_id", F.col("commission_id").cast("string")), rows)
+
+
 def month_with_costs(spark: SparkSession, t: Tables, period: tuple, name: str | None = None,
                      cfg: CommissionSettings = CommissionSettings()) -> CommissionTables:
     """A month's commission with payment costs, open affiliate adjustments, and the carry-over of stored
