@@ -78,3 +78,10 @@ def test_scan_of_no_pollable_account_is_empty(spark):
     got = paging.paged_feed_scan(spark, accounts, lambda r: r, known)
     assert got.count() == 0
     assert got.columns == [*paging.PAYLOAD_COLUMNS, "cut_off"]
+
+
+def test_known_lines_do_not_pass_the_driver(spark):
+    lines = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a")], "bank_account_id long, hash_id string")
+    found = paging.marked_lines(lines, lines.where("bank_account_id = 1 AND hash_id = 'a'"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.bank_account_id, r.hash_id, r.known) for r in found.collect()} == {(1, "a", 1), (1, "b", None), (2, "a", None)}

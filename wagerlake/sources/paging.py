@@ -58,18 +58,25 @@ def fetched_fingerprints(pages: DataFrame) -> DataFrame:
     return lines.select("bank_account_id", "hash_id")
 
 
-def continuing_accounts(accounts: DataFrame, pages: DataFrame, lines: DataFrame, seen: DataFrame) -> DataFrame:
-    """Paged accounts whose page came back with at least one line not in ``seen``."""
+def marked_lines(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """``lines`` with ``known``, 1 for those in ``seen`` and else null.
+
+    The history in ``seen`` has no bound, so it is shuffled, never broadcast through the driver.
+    """
+    known = seen.distinct().withColumn("known", F.lit(1))
+    return lines.join(known.hint("merge"), ["bank_account_id", "hash_id"], "left")
+
+
+def continuing_accounts(accounts: DataFrame, pages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Paged accounts whose page came back with at least one line (see ``marked_lines``) that isn't known."""
     ok = pages.where(F.col("http_status") == 200).select("bank_account_id")
-    new = lines.join(seen, ["bank_account_id", "hash_id"], "left_anti").select("bank_account_id").distinct()
+    new = lines.where(F.col("known").isNull()).select("bank_account_id").distinct()
     return (accounts.where(F.col("route").isin(*PAGED_ROUTES))
             .join(ok, "bank_account_id", "left_semi").join(new, "bank_account_id", "left_semi"))
 
 
-def cut_off_accounts(accounts: DataFrame, lines: DataFrame, seen: DataFrame) -> DataFrame:
-    """One-call accounts whose answer has as many lines as it can hold, all of them new."""
-    known = seen.distinct().withColumn("known", F.lit(1))
-    lines = lines.join(known, ["bank_account_id", "hash_id"], "left")
+def cut_off_accounts(accounts: DataFrame, lines: DataFrame) -> DataFrame:
+    """One-call accounts whose answer has as many lines (see ``marked_lines``) as it can hold, all of them new."""
     counts = lines.groupBy("bank_account_id").agg(F.count(F.lit(1)).alias("n"), F.count("known").alias("known"))
     sizes = page_requests(accounts.where(F.col("route").isin(*ONE_CALL_ROUTES)), 0).select("bank_account_id", "page_size")
     full = counts.join(sizes, "bank_account_id").where((F.col("n") >= F.col("page_size")) & (F.col("known") == 0))
@@ -87,7 +94,7 @@ def recorded_fetch(recorded: DataFrame) -> Fetch:
         "page_id", "bank_account_id", (F.col("page") - 1).alias("page"), "body")
 
     def fetch(requests: DataFrame) -> DataFrame:
-        got = requests.join(answers, ["bank_account_id", "page"], "left")
+        got = requests.join(answers.hint("merge"), ["bank_account_id", "page"], "left")
         return got.select(F.col("page_id").alias("payload_id"), F.lower("route").alias("source"), "bank_id", "bank_account_id",
                           "page", F.lit(200).alias("http_status"), "body", F.current_timestamp().alias("fetched_at"))
     return fetch
@@ -106,7 +113,7 @@ def paged_feed_scan(spark: SparkSession, accounts: DataFrame, fetch: Fetch, know
     active = storage.stage(
         accounts.where(F.col("route").isin(*PAGED_ROUTES, *ONE_CALL_ROUTES))
         .select(F.col("id").alias("bank_account_id"), "bank_id", "route"), fresh_dir(spark, "scan-accounts"))
-    seen = known.select("bank_account_id", "hash_id")
+    seen = storage.stage(known.select("bank_account_id", "hash_id"), fresh_dir(spark, "scan-known"))
     rounds = []
     page = 0
     while not active.isEmpty():
@@ -114,12 +121,12 @@ def paged_feed_scan(spark: SparkSession, accounts: DataFrame, fetch: Fetch, know
             raise RuntimeError(f"{active.count()} accounts have more than {max_pages} pages")
         pages = storage.stage(fetch(page_requests(active, page)).select(*PAYLOAD_COLUMNS),
                               fresh_dir(spark, f"scan-page-{page}"))
-        lines = storage.stage(fetched_fingerprints(pages), fresh_dir(spark, f"scan-lines-{page}"))
-        cut_off = cut_off_accounts(active, lines, seen)
+        lines = storage.stage(marked_lines(fetched_fingerprints(pages), seen), fresh_dir(spark, f"scan-lines-{page}"))
+        cut_off = cut_off_accounts(active, lines)
         rounds.append(pages.join(cut_off, "bank_account_id", "left").withColumn("cut_off", F.coalesce("cut_off", F.lit(False)))
                       .select(*PAYLOAD_COLUMNS, "cut_off"))
-        active = storage.stage(continuing_accounts(active, pages, lines, seen), fresh_dir(spark, f"scan-active-{page}"))
-        seen = seen.unionByName(lines)
+        active = storage.stage(continuing_accounts(active, pages, lines), fresh_dir(spark, f"scan-active-{page}"))
+        seen = seen.unionByName(lines.select("bank_account_id", "hash_id"))
         page += 1
     if not rounds:
         return spark.createDataFrame([], f"{PAYLOAD_SCHEMA}, cut_off boolean")
